@@ -7,8 +7,6 @@ ascending by those fields with nulls first.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from docstream.operators.nest import nest
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
 from docstream.session import new_work_dir
+from docstream.sources.versions import read_latest, write_version
 
 # Keys with at least this many order lines take the salted, parallel-sort path when nested.
 HOT_KEY_ROWS = 1_000_000
@@ -166,26 +165,11 @@ FROM e WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
 
-def _write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
-    """Write a complete new version of a table under ``root``; readers switch to it only once done."""
-    version = time.time_ns() // 1000
-    path = f"{root.rstrip('/')}/version={version}"
-    df.write.mode("errorifexists").format(fmt).save(path)
-    return path
-
-
-def read_latest_version(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Rows of the newest fully written version under ``root``."""
-    all_versions = spark.read.format(fmt).load(root)
-    newest = all_versions.agg(F.max("version")).scalar()
-    return all_versions.where(F.col("version") == newest).drop("version")
-
-
 def documents_batch_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild the whole collection in one batch run and publish it as a new version."""
     root = new_work_dir(spark, "collection")
-    _write_version(final_documents(spark, tables), root)
-    return read_latest_version(spark, root).select(*DOCUMENT_COLUMNS)
+    write_version(final_documents(spark, tables), root)
+    return read_latest(spark, root).select(*DOCUMENT_COLUMNS)
 
 
 DOCUMENTS_BATCH_BACKFILL_SQL = f"""

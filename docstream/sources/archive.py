@@ -34,19 +34,25 @@ def append_batch(df: DataFrame, root: str, batch_id: int, *, partition_by: Seque
     return path
 
 
-def write_batches(df: DataFrame, root: str, *, column: str = "batch_no") -> None:
+def write_batches(df: DataFrame, root: str, *, column: str = "batch_no", fmt: str = "json") -> None:
     """Write many batches at once, one folder per value of ``column``.
 
     Dynamic partition overwrite replaces exactly the folders of the batches
     present in ``df`` and leaves all others alone, so rerunning any subset of
     batches is idempotent. A batch with no rows gets no folder.
     """
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # An explicit count keeps adaptive execution from merging the write into a few
+    # tasks; range partitioning puts each batch wholly in one task, so every batch
+    # folder gets exactly one file.
     (
-        df.repartition(column)
+        df.repartitionByRange(tasks, column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
-        .json(root)
+        .format(fmt)
+        .save(root)
     )
 
 
