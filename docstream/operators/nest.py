@@ -36,14 +36,22 @@ def affected_rows(history: DataFrame, batch: DataFrame, key: str = "customer_id"
     """History rows whose key the batch changed.
 
     ``how="semi"`` returns each history row once. ``how="inner"`` repeats each
-    history row once per batch record with that key, as a plain equi-join does.
+    history row once per batch record with that key, as a plain equi-join does;
+    when the batch carries ``batch_no`` (several arrival batches in one run), the
+    repeat factor is the key's record count in its last arrival batch, which is
+    what processing the arrival batches one by one leaves behind.
     """
     if how == "semi":
         return history.join(changed_keys(batch, key), key, "left_semi")
     if how == "inner":
         # Joining against per-key record counts and exploding keeps the repeat
         # factor explicit and avoids shuffling one row per batch record.
-        counts = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_m"))
+        keyed = batch.where(F.col(key).isNotNull())
+        if "batch_no" in batch.columns:
+            per_batch = keyed.groupBy(key, "batch_no").agg(F.count("*").alias("_n"))
+            counts = per_batch.groupBy(key).agg(F.max_by("_n", "batch_no").alias("_m"))
+        else:
+            counts = keyed.groupBy(key).agg(F.count("*").alias("_m"))
         joined = history.join(counts, key, "inner")
         return joined.select(
             *[F.col(c) for c in history.columns],

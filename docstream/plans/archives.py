@@ -10,7 +10,6 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from docstream.operators import decode as D
 from docstream.operators.merge import field_patches
@@ -18,39 +17,9 @@ from docstream.operators.shape import rekey
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
 from docstream.session import new_work_dir
-from docstream.sources.archive import read_archive, write_batches
+from docstream.sources.archive import CUSTOMER_RECORD_SCHEMA, ORDER_RECORD_SCHEMA, read_archive, write_batches
 from docstream.sources.versions import read_latest, write_version
 
-# Columns of an archived order record, as the order job writes them.
-ORDER_RECORD_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("arrival_ts", TimestampType()),
-        StructField("customer_id", LongType()),
-        StructField("order_id", LongType()),
-        StructField("product_name", StringType()),
-        StructField("quantity", LongType()),
-        StructField("price", DoubleType()),
-        StructField("order_ts", StringType()),
-        StructField("channel", StringType()),
-        StructField("note", StringType()),
-    ]
-)
-
-# Columns of an archived customer record, key renamed to _id, with the fields it supplied.
-CUSTOMER_RECORD_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("arrival_ts", TimestampType()),
-        StructField("_id", LongType()),
-        StructField("customer_name", StringType()),
-        StructField("email_id", StringType()),
-        StructField("country_id", LongType()),
-        StructField("loyalty_tier", StringType()),
-        StructField("supplied", ArrayType(StringType())),
-    ]
-)
-
 ORDER_ARCHIVE_COLUMNS = ["batch_no", "seq", "customer_id", "order_id", "product_name", "quantity", "price", "order_ts", "channel", "note"]
 CUSTOMER_ARCHIVE_COLUMNS = ["batch_no", "seq", "_id", "customer_name", "email_id", "country_id", "loyalty_tier"]
 
