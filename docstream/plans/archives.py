@@ -177,6 +177,15 @@ def order_archive_replay_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return read_latest(spark, root).select(*ARCHIVE_COLUMNS)
 
 
+ORDER_ARCHIVE_REPLAY_DEDUP_SQL = """
+WITH d AS (SELECT customer_id, order_id, price, product_name, quantity, batch_id, count(*) AS copies
+           FROM order_archive GROUP BY ALL),
+w AS (SELECT batch_id, min(copies) AS writes FROM d GROUP BY 1)
+SELECT customer_id, order_id, price, product_name, quantity, batch_id
+FROM d JOIN w USING (batch_id), range(greatest(1, copies // writes))
+"""
+
+
 def archive_compaction(spark: SparkSession, tables: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite the order archive as few large files, each covering a contiguous range of batches.
 

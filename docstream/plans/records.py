@@ -110,9 +110,9 @@ def arrival_time_parts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 ARRIVAL_TIME_PARTS_SQL = """
-SELECT seq, CAST(year(arrival_ts) AS INTEGER) AS year, CAST(month(arrival_ts) AS INTEGER) AS month,
-       CAST(day(arrival_ts) AS INTEGER) AS day, CAST(hour(arrival_ts) AS INTEGER) AS hour
-FROM (SELECT DISTINCT seq, arrival_ts FROM order_stream)
+SELECT seq, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+       CAST(day(t) AS INTEGER) AS day, CAST(hour(t) AS INTEGER) AS hour
+FROM (SELECT DISTINCT seq, timezone('UTC', arrival_ts) AS t FROM order_stream)
 """
 
 

@@ -480,6 +480,14 @@ def approx_heavy_hitter_keys(spark: SparkSession, tables: str, min_share: float
     )
 
 
+APPROX_HEAVY_HITTER_KEYS_SQL = f"""
+WITH r AS (SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS day, customer_id FROM ({S.ORDER_RECORDS}) WHERE customer_id IS NOT NULL),
+c AS (SELECT day, customer_id, count(*) AS n FROM r GROUP BY 1, 2),
+t AS (SELECT day, sum(n) AS day_total FROM c GROUP BY 1)
+SELECT day, customer_id, CAST(n AS DOUBLE) AS est_records FROM c JOIN t USING (day) WHERE n >= 0.01 * day_total
+"""
+
+
 def approx_array_size_quantiles(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of document array sizes, and the exact maximum."""
     sizes = _array_sizes(spark, tables)
