@@ -76,8 +76,14 @@ ARCHIVED_PROFILE = ("customer_name", "email_id", "country_id")
 
 
 def distinct_records(stream: DataFrame) -> DataFrame:
-    """One row per ``seq``; copies of a redelivered record are identical, so any copy will do."""
-    return stream.dropDuplicates(["seq"])
+    """One row per ``seq``.
+
+    Copies of a redelivered record are identical rows, so a distinct over all
+    columns keeps exactly one. It runs as a hash aggregate with map-side
+    combining, where dropping duplicates by ``seq`` alone would need a sort-based
+    aggregate to carry the text columns.
+    """
+    return stream.distinct()
 
 
 def with_payload(stream: DataFrame, name: str = "_payload") -> DataFrame:
@@ -112,6 +118,23 @@ def decode(
     return parsed.select(*cols)
 
 
+def decode_all(stream: DataFrame, spec: RecordSpec, *, dedup: bool = True, supplied: bool = False) -> DataFrame:
+    """Every distinct record: the envelope, ``batch_no``, a ``valid`` flag and the typed fields.
+
+    Typed fields are NULL for rejects. One parse per record serves both the valid
+    rows and the quarantine, which is what a streaming batch caches.
+    """
+    records = distinct_records(stream) if dedup else stream
+    obj = F.col("_payload")
+    cols = [F.col(c) for c in ENVELOPE]
+    cols.append(batch_number("arrival_ts").alias("batch_no"))
+    cols.append(obj.isNotNull().alias("valid"))
+    cols += [spec.value(obj, n).alias(n) for n in spec.names]
+    if supplied:
+        cols.append(P.supplied_fields(obj, list(spec.profile)).alias("supplied"))
+    return with_payload(records).select(*cols)
+
+
 def rejects(stream: DataFrame, *, dedup: bool = True) -> DataFrame:
     """Records whose payload is not exactly one JSON object, envelope unchanged."""
     records = distinct_records(stream) if dedup else stream

@@ -7,8 +7,8 @@ history, and leaves every other document alone.
 Skew: a single customer may own a large share of all orders. Arrays cannot be
 split across output rows, so the final array of a hot key is built in one task,
 but :func:`nest` can sort the hot keys' elements in parallel first: elements of
-hot keys are spread over salt buckets, each bucket is sorted on its own, and the
-final step only merges presorted runs.
+keys listed as hot are spread over salt buckets, each bucket is sorted on its
+own, and the final step only merges presorted runs.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ def nest(
     to: str = "_id",
     count_as: str | None = "n_orders",
     sort: bool = True,
-    hot_key_rows: int | None = None,
+    hot: DataFrame | None = None,
     salt_buckets: int = 32,
 ) -> DataFrame:
     """One row per non-null key with all its children in an array.
@@ -104,9 +104,12 @@ def nest(
     any id. With ``sort`` the array is ascending by the element fields, nulls
     first. ``count_as`` adds the element count.
 
-    ``hot_key_rows`` enables the skew path for keys with at least that many rows:
-    their elements are pre-sorted in ``salt_buckets`` parallel groups before the
-    final merge.
+    ``hot`` lists keys expected to hold very many rows (one column named like
+    ``key``, bounded in size, e.g. from :func:`hot_keys` over a cheap input). Their
+    elements are spread over ``salt_buckets`` groups that are sorted in parallel;
+    a second, small aggregation then merges each hot key's presorted runs. Other
+    keys keep a single run, so the input is read once either way. When the hot
+    list is empty (checked with one small job) the plan is a single aggregation.
     """
     rows = df.where(F.col(key).isNotNull()).select(key, *fields)
     elem = F.struct(*[F.col(f) for f in fields])
@@ -114,23 +117,15 @@ def nest(
     def finish(arr: Column) -> Column:
         return F.sort_array(arr) if sort else arr
 
-    def single_level(d: DataFrame) -> DataFrame:
-        return d.groupBy(key).agg(finish(F.collect_list(elem)).alias(into))
-
-    if hot_key_rows is None:
-        nested = single_level(rows)
+    if hot is not None and hot.isEmpty():
+        hot = None
+    if hot is None:
+        nested = rows.groupBy(key).agg(finish(F.collect_list(elem)).alias(into))
     else:
-        hot = F.broadcast(hot_keys(rows, key, hot_key_rows))
-        cold = single_level(rows.join(hot, key, "left_anti"))
-        salt = F.pmod(F.xxhash64(*[F.col(f) for f in fields]), F.lit(salt_buckets))
-        runs = (
-            rows.join(hot, key, "left_semi")
-            .withColumn("_salt", salt)
-            .groupBy(key, "_salt")
-            .agg(finish(F.collect_list(elem)).alias("_run"))
-        )
-        heavy = runs.groupBy(key).agg(finish(F.flatten(F.collect_list("_run"))).alias(into))
-        nested = cold.unionByName(heavy)
+        flagged = rows.join(F.broadcast(hot.select(key).withColumn("_hot", F.lit(True))), key, "left")
+        salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(f) for f in fields]), F.lit(salt_buckets))).otherwise(0)
+        runs = flagged.groupBy(key, salt.alias("_salt")).agg(finish(F.collect_list(elem)).alias("_run"))
+        nested = runs.groupBy(key).agg(finish(F.flatten(F.collect_list("_run"))).alias(into))
 
     cols = [F.col(key).alias(to)]
     if count_as:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docstream.operators.merge import assemble
-from docstream.plans.documents import nest_orders
+from docstream.operators.nest import hot_keys
+from docstream.plans.documents import HOT_KEY_ROWS, nest_orders
 from docstream.sources.tables import read_table
 
 
@@ -47,7 +48,11 @@ def fixture_order_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def fixture_customer_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every customer of the shared tables with all of their order lines as one document."""
-    docs = assemble(fixture_profiles(spark, tables), nest_orders(fixture_order_lines(spark, tables)))
+    # Customers with many orders are the candidates for very long arrays; counting the
+    # orders table's key column finds them without computing the join twice.
+    orders = read_table(spark, tables, "orders").select(F.col("o_custkey").cast("bigint").alias("customer_id"))
+    hot = hot_keys(orders, "customer_id", max(1, HOT_KEY_ROWS // 8))
+    docs = assemble(fixture_profiles(spark, tables), nest_orders(fixture_order_lines(spark, tables), hot))
     return docs.select("_id", "customer_name", "email_id", "country_id", "n_orders", "orders")
 
 

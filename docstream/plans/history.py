@@ -15,7 +15,7 @@ from docstream.operators.decode import ORDER_ELEMENT
 from docstream.operators.nest import affected_rows, changed_keys, extend_history
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
-from docstream.plans.documents import nest_orders
+from docstream.plans.documents import hot_customers, nest_orders
 from docstream.session import new_work_dir
 from docstream.sources.archive import ORDER_ARCHIVE_SCHEMA, read_archive
 from docstream.sources.tables import table_path
@@ -78,7 +78,8 @@ SELECT h.* FROM h JOIN b USING (customer_id), range(b.m)
 def incremental_nest_batch(spark: SparkSession, tables: str, batch: int = 12000) -> DataFrame:
     """The patch batch ``batch`` emits: full rebuilt arrays of the keys it changed, nothing else."""
     keys = changed_keys(batch_records(spark, tables, batch), "customer_id")
-    return nest_orders(history_upto(spark, tables, batch).join(keys, "customer_id", "left_semi"))
+    changed = history_upto(spark, tables, batch).join(keys, "customer_id", "left_semi")
+    return nest_orders(changed, hot_customers(spark, tables))
 
 
 INCREMENTAL_NEST_BATCH_SQL = f"""

@@ -14,6 +14,8 @@ from docstream.functions.batching import batch_number, utc_date
 from docstream.operators import decode as D
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
+from docstream.session import scratch_root
+from docstream.sources.tables import read_table
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
@@ -275,8 +277,14 @@ def _array_sizes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hot_key_report(spark: SparkSession, tables: str, top: int = 20) -> DataFrame:
-    """The ``top`` customers with the largest order arrays, and their share of all elements."""
-    sizes = _array_sizes(spark, tables)
+    """The ``top`` customers with the largest order arrays, and their share of all elements.
+
+    The per-key sizes (one row per key) are checkpointed to the session's shared
+    checkpoint folder, so the total and the top-n read them instead of decoding
+    the stream twice.
+    """
+    scratch_root(spark)
+    sizes = _array_sizes(spark, tables).checkpoint()
     total = sizes.agg(F.sum("n_orders")).scalar()
     leaders = sizes.orderBy(F.col("n_orders").desc(), F.col("_id").asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("n_orders").desc(), F.col("_id").asc()))
@@ -498,3 +506,32 @@ def approx_array_size_quantiles(spark: SparkSession, tables: str, accuracy: int
         F.col("q")[2].cast("bigint").alias("p99"),
         F.col("max_size").cast("bigint"),
     )
+
+
+# Largest catalog joined by broadcast; a bigger one is joined by shuffle.
+BROADCAST_CATALOG_ROWS = 100_000
+
+
+def product_name_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Every product name order lines use, matched to the catalog ignoring case and surrounding spaces.
+
+    Names are first reduced to one row each with their line counts, so the join
+    sees distinct names only; the catalog is broadcast when its size is checked small.
+    """
+    names = I.order_archive(spark, tables).select("product_name").unionByName(I.orders(spark, tables).select("product_name"))
+    per_name = names.groupBy("product_name").agg(F.count("*").alias("n_lines"))
+    catalog = read_table(spark, tables, I.PRODUCT_CATALOG).select(
+        F.lower(F.trim("product_name")).alias("_match"), "product_id", "category"
+    )
+    small = catalog.count() <= BROADCAST_CATALOG_ROWS
+    keyed = per_name.withColumn("_match", F.lower(F.trim("product_name")))
+    matched = keyed.join(F.broadcast(catalog) if small else catalog, "_match", "left")
+    return matched.select("product_name", "product_id", "category", "n_lines")
+
+
+PRODUCT_NAME_MATCHES_SQL = f"""
+WITH n AS (SELECT product_name, count(*) AS n_lines FROM (
+  SELECT product_name FROM order_archive UNION ALL SELECT product_name FROM ({S.ORDER_RECORDS})) GROUP BY 1)
+SELECT n.product_name, c.product_id, c.category, n.n_lines
+FROM n LEFT JOIN product_catalog c ON lower(trim(n.product_name)) = lower(trim(c.product_name))
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docstream.functions.generate import generate_customers, generate_orders
 from docstream.operators.merge import merge_documents
-from docstream.operators.nest import nest, nest_changed
+from docstream.operators.nest import hot_keys, nest, nest_changed
 from docstream.plans import reports
 from docstream.sources import documents as docs
 from docstream.session import new_work_dir
@@ -81,7 +81,7 @@ def test_skew_path_equals_single_level(spark):
     rows += [(k, k, "x", 1, 1.0) for k in range(1, 40)] + [(None, 1, "y", 1, 1.0)]
     df = spark.createDataFrame(rows, ORDER_SCHEMA)
     plain = sorted(spark_rows(nest(df)))
-    salted = sorted(spark_rows(nest(df, hot_key_rows=100, salt_buckets=8)))
+    salted = sorted(spark_rows(nest(df, hot=hot_keys(df, "customer_id", 100), salt_buckets=8)))
     assert plain == salted
     assert dict((r[0], r[1]) for r in plain)[7] == 3001
 
