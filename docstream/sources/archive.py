@@ -115,6 +115,3 @@ def read_archive(
         df = df.where(F.col(column) <= upto)
     return df
 
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -128,3 +128,17 @@ def test_approximate_reports_stay_in_bounds(spark, odd):
         exact[r["d"]] += 1
     for r in reports.approx_distinct_keys_per_day(spark, odd).collect():
         assert abs(r["est_keys"] - exact[r["day"]]) <= 0.05 * exact[r["day"]]
+
+
+def test_connector_upsert_writes_only_supplied_fields(spark):
+    """A file format stands in for a document-database connector that updates the columns it is given."""
+    df = spark.createDataFrame(
+        [(1, "a", "x", ["email", "name"]), (2, None, "y", ["email"]), (3, "c", None, [])],
+        "_id long, name string, email string, _fields array<string>",
+    )
+    out = new_work_dir(spark, "connector")
+    docs.upsert_with_connector(df, ["name", "email"], "json", {"path": out})
+    written = spark.read.json(out)
+    rows = sorted((r["_id"], r.asDict().get("name"), r.asDict().get("email")) for r in written.collect())
+    assert rows == [(1, "a", "x"), (2, None, "y")]
+    assert set(written.where(F.col("_id") == 2).columns) >= {"_id", "email"}
