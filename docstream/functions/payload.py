@@ -90,9 +90,12 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def integer_value(value: Column) -> Column:
-    """BIGINT from a JSON integer or an integer string; NULL for anything else or overflow."""
-    t = F.schema_of_variant(value)
+def integer_value(value: Column, kind: Column | None = None) -> Column:
+    """BIGINT from a JSON integer or an integer string; NULL for anything else or overflow.
+
+    ``kind`` is ``schema_of_variant(value)`` when the caller has it already.
+    """
+    t = F.schema_of_variant(value) if kind is None else kind
     text = F.try_variant_get(value, "$", "string")
     return (
         F.when(t == "BIGINT", F.try_variant_get(value, "$", "bigint"))
@@ -100,9 +103,9 @@ def integer_value(value: Column) -> Column:
     )
 
 
-def number_value(value: Column) -> Column:
+def number_value(value: Column, kind: Column | None = None) -> Column:
     """DOUBLE from any JSON number or a numeric string; NULL otherwise."""
-    t = F.schema_of_variant(value)
+    t = F.schema_of_variant(value) if kind is None else kind
     text = F.try_variant_get(value, "$", "string")
     is_number = (t == "BIGINT") | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
     return (

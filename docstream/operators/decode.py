@@ -42,6 +42,24 @@ class RecordSpec:
             return P.number_field(obj, name)
         return P.text_field(obj, name)
 
+    def raw_columns(self, obj) -> list:
+        """Each field's VARIANT and its type, extracted once so typing reads columns."""
+        cols = []
+        for n in self.names:
+            v = P.field(obj, n)
+            cols += [v.alias(f"_v_{n}"), F.schema_of_variant(v).alias(f"_t_{n}")]
+        return cols
+
+    def typed(self, name: str):
+        """The typed value of a field from the columns :meth:`raw_columns` made."""
+        v, t = F.col(f"_v_{name}"), F.col(f"_t_{name}")
+        kind = self.kind(name)
+        if kind == "integer":
+            return P.integer_value(v, t).alias(name)
+        if kind == "number":
+            return P.number_value(v, t).alias(name)
+        return P.text_value(v).alias(name)
+
 
 # One order line as producers send it; order_ts, channel and note appear later in the stream.
 ORDER_RECORD = RecordSpec(
@@ -108,13 +126,13 @@ def decode(
     records = distinct_records(stream) if dedup else stream
     parsed = with_payload(records).where(F.col("_payload").isNotNull())
     obj = F.col("_payload")
-    cols = [F.col(c) for c in keep]
+    front = [F.col(c) for c in keep]
     if batch_no:
-        cols.append(batch_number("arrival_ts").alias("batch_no"))
-    cols += [spec.value(obj, n).alias(n) for n in spec.names]
-    if supplied:
-        cols.append(P.supplied_fields(obj, list(spec.profile)).alias("supplied"))
-    return parsed.select(*cols)
+        front.append(batch_number("arrival_ts").alias("batch_no"))
+    extra = [P.supplied_fields(obj, list(spec.profile)).alias("supplied")] if supplied else []
+    raw = parsed.select(*front, *spec.raw_columns(obj), *extra)
+    names = [c for c in keep] + (["batch_no"] if batch_no else [])
+    return raw.select(*names, *[spec.typed(n) for n in spec.names], *(["supplied"] if supplied else []))
 
 
 def decode_all(stream: DataFrame, spec: RecordSpec, *, dedup: bool = True, supplied: bool = False) -> DataFrame:
@@ -125,13 +143,11 @@ def decode_all(stream: DataFrame, spec: RecordSpec, *, dedup: bool = True, suppl
     """
     records = distinct_records(stream) if dedup else stream
     obj = F.col("_payload")
-    cols = [F.col(c) for c in ENVELOPE]
-    cols.append(batch_number("arrival_ts").alias("batch_no"))
-    cols.append(obj.isNotNull().alias("valid"))
-    cols += [spec.value(obj, n).alias(n) for n in spec.names]
-    if supplied:
-        cols.append(P.supplied_fields(obj, list(spec.profile)).alias("supplied"))
-    return with_payload(records).select(*cols)
+    front = [*[F.col(c) for c in ENVELOPE], batch_number("arrival_ts").alias("batch_no"), obj.isNotNull().alias("valid")]
+    extra = [P.supplied_fields(obj, list(spec.profile)).alias("supplied")] if supplied else []
+    raw = with_payload(records).select(*front, *spec.raw_columns(obj), *extra)
+    names = [*ENVELOPE, "batch_no", "valid"]
+    return raw.select(*names, *[spec.typed(n) for n in spec.names], *(["supplied"] if supplied else []))
 
 
 def rejects(stream: DataFrame, *, dedup: bool = True) -> DataFrame:
