@@ -107,9 +107,9 @@ def nest(
     ``hot`` lists keys expected to hold very many rows (one column named like
     ``key``, bounded in size, e.g. from :func:`hot_keys` over a cheap input). Their
     elements are spread over ``salt_buckets`` groups that are sorted in parallel;
-    a second, small aggregation then merges each hot key's presorted runs. Other
-    keys keep a single run, so the input is read once either way. When the hot
-    list is empty (checked with one small job) the plan is a single aggregation.
+    a second aggregation then merges each key's presorted runs, where other keys
+    have a single run, so the input is read once either way. When the hot list
+    is empty (checked with one small job) the plan is a single aggregation.
     """
     rows = df.where(F.col(key).isNotNull()).select(key, *fields)
     elem = F.struct(*[F.col(f) for f in fields])

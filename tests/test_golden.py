@@ -75,17 +75,18 @@ def test_each_batch_emits_rebuilt_arrays(spark, how):
         history = extend_history(history, current.drop("batch_no"))
 
 
-def _run_both(spark, how="semi"):
+def _run_both(spark, how="semi", compact_every=None):
     layout = J.Layout(new_work_dir(spark, "golden"))
     staged_orders = stage_replay(_order_stream(spark), f"{layout.root}/staged/order", batches_per_file=1)
     staged_customers = stage_replay(_landed(spark, CUSTOMERS), f"{layout.root}/staged/customer", batches_per_file=1)
-    J.start(J.CustomerJob(layout), read_replay(spark, staged_customers)).awaitTermination()
-    J.start(J.OrderJob(layout, how=how), read_replay(spark, staged_orders)).awaitTermination()
+    J.start(J.CustomerJob(layout, compact_every=compact_every), read_replay(spark, staged_customers)).awaitTermination()
+    J.start(J.OrderJob(layout, how=how, compact_every=compact_every), read_replay(spark, staged_orders)).awaitTermination()
     return layout
 
 
-def test_streaming_jobs_converge_on_the_expected_documents(spark):
-    layout = _run_both(spark)
+@pytest.mark.parametrize("compact_every", [None, 1])
+def test_streaming_jobs_converge_on_the_expected_documents(spark, compact_every):
+    layout = _run_both(spark, compact_every=compact_every)
     docs = {
         r["_id"]: (r["customer_name"], r["email_id"], r["country_id"], None if r["orders"] is None else [e["order_id"] for e in r["orders"]])
         for r in J.read_collection(spark, layout).collect()
