@@ -3,6 +3,9 @@
 import pytest
 
 from docstream.plans import documents, fixtures, history, records, reports
+from docstream.session import new_work_dir
+from docstream.sources.archive import ORDER_RECORD_SCHEMA, append_batch
+from docstream.streaming import jobs as J
 
 
 def _plan(df) -> str:
@@ -37,3 +40,14 @@ def test_archive_scan_pushes_the_batch_filter(spark, small):
 def test_decode_reads_only_needed_columns(spark, small):
     plan = _plan(reports.redelivered_records(spark, small))
     assert "ReadSchema: struct<seq:bigint>" in plan
+
+
+def test_history_plan_does_not_grow_with_batches(spark):
+    """The order job re-reads its archive each batch instead of stacking unions."""
+    layout = J.Layout(new_work_dir(spark, "plan-size"))
+    job = J.OrderJob(layout)
+    sizes = []
+    for batch_id in range(6):
+        append_batch(spark.createDataFrame([], ORDER_RECORD_SCHEMA), layout.archive("order"), batch_id)
+        sizes.append(len(job.history(spark, batch_id)._jdf.queryExecution().optimizedPlan().toString().splitlines()))
+    assert max(sizes) == min(sizes)
