@@ -12,20 +12,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        documents.customer_documents,
-        documents.profile_merge,
-        documents.final_documents,
-        records.order_payload_decode,
-        history.incremental_nest_batch,
-        reports.batch_row_counts,
-        reports.producer_resends,
-        reports.document_summary,
-        fixtures.fixture_customer_documents,
-    ],
-)
+# Queries that only read; those that write archives or run streams are covered elsewhere.
+WRITERS = {"documents_batch_backfill", "document_json_export", "keyed_publish"}
+READ_ONLY = [
+    getattr(mod, name)
+    for mod in (documents, records, history, reports, fixtures)
+    for name in sorted(dir(mod))
+    if f"{name.upper()}_SQL" in dir(mod) and name not in WRITERS
+] + [documents.final_documents, reports.approx_distinct_keys_per_day, reports.approx_array_size_quantiles]
+
+
+@pytest.mark.parametrize("query", READ_ONLY, ids=lambda f: f.__name__)
 def test_no_python_or_cartesian_operators(spark, small, query):
     plan = _plan(query(spark, small))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
