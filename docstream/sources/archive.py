@@ -58,10 +58,18 @@ CUSTOMER_RECORD_SCHEMA = StructType(
 )
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int, *, partition_by: Sequence[str] = (), column: str = "batch_id") -> str:
-    """Write one batch as JSON into ``root/<column>=<batch_id>``, replacing any earlier copy."""
+def append_batch(
+    df: DataFrame,
+    root: str,
+    batch_id: int,
+    *,
+    partition_by: Sequence[str] = (),
+    column: str = "batch_id",
+    fmt: str = "json",
+) -> str:
+    """Write one batch into ``root/<column>=<batch_id>`` (JSON by default), replacing any earlier copy."""
     path = f"{root.rstrip('/')}/{column}={batch_id}"
-    df.write.mode("overwrite").partitionBy(*partition_by).json(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(path)
     return path
 
 
@@ -95,6 +103,7 @@ def read_archive(
     column: str = "batch_id",
     before: int | None = None,
     upto: int | None = None,
+    fmt: str = "json",
 ) -> DataFrame:
     """Archived rows, optionally only batches ``< before`` or ``<= upto``.
 
@@ -104,7 +113,7 @@ def read_archive(
     """
     full_schema = StructType([*schema.fields, StructField(column, LongType())])
     try:
-        df = spark.read.schema(full_schema).json(root)
+        df = spark.read.schema(full_schema).format(fmt).load(root)
     except AnalysisException as exc:
         if (exc.getCondition() or "") in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return spark.createDataFrame([], full_schema)
