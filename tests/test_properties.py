@@ -160,13 +160,14 @@ def test_compaction_keeps_the_collection_and_later_patches_still_apply(spark):
     write("seed", 0, [(1, "seed1", "s1@x", 0, 0), (2, "seed2", "s2@x", 0, 0)], tier=docs.SEED_TIER)
     write("customer", 0, [(1, "a", None, 5, 5)], fields=("name",))
     write("customer", 1, [(2, None, "b@x", 7, 7), (3, "c", "c@x", 8, 8)])
+    write("customer", 2, [(4, None, None, None, None)], fields=())
     before = collection()
-    assert before == [(1, "a", "s1@x"), (2, None, "b@x"), (3, "c", "c@x")]
+    assert before == [(1, "a", "s1@x"), (2, None, "b@x"), (3, "c", "c@x"), (4, None, None)]
     assert docs.compact(spark, root, ["name", "email"]) is not None
     assert collection() == before
-    write("customer", 2, [(1, "z", None, 4, 4)], fields=("name",))
-    write("customer", 3, [(3, None, "late@x", 9, 9)], fields=("email",))
-    after = [(1, "a", "s1@x"), (2, None, "b@x"), (3, "c", "late@x")]
+    write("customer", 3, [(1, "z", None, 4, 4)], fields=("name",))
+    write("customer", 4, [(3, None, "late@x", 9, 9)], fields=("email",))
+    after = [(1, "a", "s1@x"), (2, None, "b@x"), (3, "c", "late@x"), (4, None, None)]
     assert collection() == after
     docs.compact(spark, root, ["name", "email"])
     assert collection() == after
