@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docstream.operators.decode import ORDER_ELEMENT
+from docstream.session import scratch_root
 
 
 def pack(df: DataFrame, fields: Sequence[str] = ORDER_ELEMENT, into: str = "order") -> Column:
@@ -149,3 +150,41 @@ def nest_changed(
     """
     full = extend_history(history, batch)
     return nest(affected_rows(full, batch, key, how), key, fields, into, **nest_kw)
+
+
+def number_children(
+    df: DataFrame,
+    key: str = "customer_id",
+    fields: Sequence[str] = ORDER_ELEMENT,
+    *,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Each non-null key's rows with ``position`` 0, 1, ... in ascending element order, nulls first.
+
+    The positions are those of the elements in the nested array, without building
+    the array or gathering a key's rows into one task: rows are range-partitioned
+    on the key and the element fields, so a hot key spans many partitions; each
+    row is numbered within its partition, and the counts of a key in earlier
+    partitions (one row per key and partition) give the offset.
+    """
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order = [F.col(key), *[F.col(f).asc_nulls_first() for f in fields]]
+    rows = (
+        df.where(F.col(key).isNotNull())
+        .select(key, *fields)
+        .repartitionByRange(n, *order)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    # Range bounds come from sampling, so the partition ids must be computed once:
+    # the numbered rows are checkpointed and both branches below read that copy.
+    scratch_root(spark)
+    local = rows.withColumn(
+        "_local",
+        F.row_number().over(Window.partitionBy("_part", key).orderBy(*[F.col(f).asc_nulls_first() for f in fields])) - 1,
+    ).checkpoint()
+    counts = local.groupBy("_part", key).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = local.join(offsets, ["_part", key])
+    return numbered.select(key, (F.col("_offset") + F.col("_local")).cast("bigint").alias("position"), *fields)

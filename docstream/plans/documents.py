@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docstream.operators.decode import ARCHIVED_PROFILE, CUSTOMER_RECORD, ORDER_ELEMENT
 from docstream.operators.merge import assemble, field_patches, merge_documents
-from docstream.operators.nest import hot_keys, nest
+from docstream.operators.nest import hot_keys, nest, number_children
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
 from docstream.session import new_work_dir
@@ -214,3 +214,23 @@ def document_json_export(spark: SparkSession, tables: str) -> DataFrame:
     final_documents(spark, tables).write.mode("errorifexists").json(path)
     lines = spark.read.text(path)
     return lines.select(F.get_json_object("value", "$._id").cast("bigint").alias("_id"), F.col("value").alias("doc"))
+
+
+def exploded_order_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The final order arrays as rows: one per element with its position in the array.
+
+    For customers whose arrays are too large to hold as one value. Positions are
+    computed without gathering any customer's lines into one task.
+    """
+    numbered = number_children(I.order_elements(spark, tables), "customer_id", ORDER_ELEMENT)
+    return numbered.select(F.col("customer_id").alias("_id"), "position", *ORDER_ELEMENT)
+
+
+EXPLODED_ORDER_DOCUMENTS_SQL = f"""
+WITH e AS (SELECT customer_id, order_id, product_name, quantity, price FROM order_archive
+           UNION ALL SELECT customer_id, order_id, product_name, quantity, price FROM ({S.ORDER_RECORDS}))
+SELECT customer_id AS _id,
+       row_number() OVER (PARTITION BY customer_id ORDER BY {S.ELEMENT_ORDER}) - 1 AS position,
+       order_id, product_name, quantity, price
+FROM e WHERE customer_id IS NOT NULL
+"""

@@ -172,3 +172,18 @@ def test_compaction_keeps_the_collection_and_later_patches_still_apply(spark):
     docs.compact(spark, root, ["name", "email"])
     assert collection() == after
     assert docs.read_patches(spark, root).select("source").distinct().count() == 1
+
+
+def test_positions_of_a_hot_key_match_its_nested_array(spark):
+    """A key holding most rows is numbered across partitions exactly as its sorted array."""
+    from docstream.operators.nest import number_children
+
+    rows = [(7, i % 97, f"p{i % 11}", i % 5, float(i % 3)) for i in range(4000)]
+    rows += [(k, k, None, None, None) for k in range(1, 60)] + [(None, 1, "x", 1, 1.0), (7, None, None, None, None)]
+    df = spark.createDataFrame(rows, ORDER_SCHEMA)
+    numbered = number_children(df, partitions=16)
+    assert numbered.where("customer_id = 7").count() == 4002
+    expected = nest(df).select(F.col("_id").alias("customer_id"), F.posexplode("orders").alias("position", "e")).select(
+        "customer_id", F.col("position").cast("bigint"), "e.*"
+    )
+    assert sorted(spark_rows(numbered), key=repr) == sorted(spark_rows(expected), key=repr)
