@@ -535,3 +535,40 @@ WITH n AS (SELECT product_name, count(*) AS n_lines FROM (
 SELECT n.product_name, c.product_id, c.category, n.n_lines
 FROM n LEFT JOIN product_catalog c ON lower(trim(n.product_name)) = lower(trim(c.product_name))
 """
+
+
+def profile_field_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every value the customer stream supplied for each profile field, as an audit trail.
+
+    One row per valid record and profile field it contains (a supplied null
+    included), with the value as text, its seq and arrival batch, and ``current``
+    telling whether it is the value the collection holds now (the highest seq
+    supplying that field). The latest seq per key and field is an aggregate joined
+    back on both columns, so no key's rows are gathered into one window task.
+    """
+    records = I.customers(spark, tables).where(F.col("customer_id").isNotNull())
+    fields = sorted(D.CUSTOMER_RECORD.profile)
+    entries = F.array(
+        *[
+            F.when(F.array_contains("supplied", f), F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")))
+            for f in fields
+        ]
+    )
+    history = records.select(
+        F.col("customer_id").alias("_id"), "seq", "batch_no", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")
+    ).select("_id", F.col("e.field").alias("field"), F.col("e.value").alias("value"), "seq", "batch_no")
+    latest = history.groupBy("_id", "field").agg(F.max("seq").alias("_latest"))
+    return history.join(latest, ["_id", "field"]).select(
+        "_id", "field", "value", "seq", "batch_no", (F.col("seq") == F.col("_latest")).alias("current")
+    )
+
+
+PROFILE_FIELD_HISTORY_SQL = f"""
+WITH c AS ({S.CUSTOMER_RECORDS}),
+h AS (
+  SELECT customer_id AS _id, 'country_id' AS field, CAST(country_id AS VARCHAR) AS value, seq, batch_no FROM c WHERE customer_id IS NOT NULL AND has_country_id
+  UNION ALL SELECT customer_id, 'customer_name', customer_name, seq, batch_no FROM c WHERE customer_id IS NOT NULL AND has_customer_name
+  UNION ALL SELECT customer_id, 'email_id', email_id, seq, batch_no FROM c WHERE customer_id IS NOT NULL AND has_email_id
+  UNION ALL SELECT customer_id, 'loyalty_tier', loyalty_tier, seq, batch_no FROM c WHERE customer_id IS NOT NULL AND has_loyalty_tier)
+SELECT _id, field, value, seq, batch_no, seq = max(seq) OVER (PARTITION BY _id, field) AS current FROM h
+"""
