@@ -54,3 +54,15 @@ def test_an_empty_mapping_is_an_error(spark):
         apply_mapping(df, [])
     out = apply_mapping(spark.createDataFrame([(3_000_000_000, "x")], "a long, b string"), [("a", "long", "id", "int"), ("b", "string", "name", "string")])
     assert out.columns == ["id", "name"] and out.first()["id"] is None
+
+
+def test_versioned_tables_read_the_newest_complete_version(spark):
+    from docstream.sources.versions import read_latest, write_version
+
+    root = new_work_dir(spark, "versions")
+    first = write_version(spark.createDataFrame([(1,), (2,)], "a long"), root)
+    assert sorted(r["a"] for r in read_latest(spark, root).collect()) == [1, 2]
+    write_version(spark.createDataFrame([(3,)], "a long"), root)
+    assert [r["a"] for r in read_latest(spark, root).collect()] == [3]
+    with pytest.raises(Exception):
+        spark.createDataFrame([(9,)], "a long").write.mode("errorifexists").parquet(first)
