@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docstream.llm.language import identify_languages
+from docstream.llm.mixture import mix_sources
+from docstream.llm.neighbours import nearest_vectors
 from docstream.llm.packing import pack_documents
+from docstream.llm.repeated_passages import without_repeated_passages
+from docstream.llm.similar_documents import with_similar_groups
+from docstream.llm.surrogates import replace_entities
 from docstream.llm.token_counts import with_token_counts
 from docstream.llm.url_filters import Rule, judge_urls
 from docstream.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+# Whoever publishes a corpus passes a secret key to replace_entities; the queries' results are for inspection.
+SURROGATE_KEY = "inspection"
+LONG_FORM_WORDS = 400
+# Shares of the languages within each domain; domains and sources without a weight count by their supply.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+MIXTURE_WEIGHTS = {(domain, lang): weight for domain in ("long", "short") for lang, weight in LANGUAGE_WEIGHTS.items()}
 URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 
 
@@ -48,3 +59,39 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return pack_documents(docs, word_vocabulary(), SEQUENCE_TOKENS)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, among all others."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and group of near duplicates."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return with_similar_groups(docs, keep=["doc_id"])
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced."""
+    return replace_entities(read_table(spark, folder, "documents"), SURROGATE_KEY, count="n_replaced")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that remain when passages occurring elsewhere are removed."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return without_repeated_passages(docs, keep=["doc_id"], with_text=False)
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """A mixture of documents by length, language and source; sizes are counted in words."""
+    n_words = F.size(F.split(F.trim("text"), r"\s+"))
+    form = F.when(n_words >= LONG_FORM_WORDS, "long").otherwise("short")
+    docs = docs.withColumns({"domain": form, "n_words": n_words})
+    return mix_sources(docs, ["domain", "lang", "source"], MIXTURE_WEIGHTS, "n_words")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of the training mixture, one row for each use."""
+    return mixed(read_table(spark, folder, "documents")).drop("text")
