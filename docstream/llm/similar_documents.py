@@ -9,9 +9,10 @@ so by the pigeonhole principle such sets agree on a whole block. Joining on equa
 proposes pairs, and the full sets decide.
 
 Blocks that many documents share don't give all pairs. Each document is first compared
-with the block's first and last; the links found are joined to groups, and only documents
-of a block that are still in different groups are compared with each other, after the
-sketches have ruled out what cannot reach the threshold.
+with the few partners that share the most blocks with it, among the first, last and next
+one of each of its blocks. The links found are joined to groups, and only documents of a block
+that are still in different groups are compared with each other, after sketches and sizes
+have ruled out what cannot reach the threshold.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from docstream.session import new_work_dir
 WORDS = 5
 BAND = 1.5
 SAMPLED = 288  # shingles that long documents' sketches are made of, at the upper end of a band
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
+PROPOSALS = 4  # partners that a document is compared with before groups are first made
 
 
 def shingle_sets(words: Words, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +98,7 @@ def _sketch_blocks(hashes: np.ndarray, first: np.ndarray, threshold: float) -> t
 
 
 def _bit_sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A 512-bit parity sketch of each set, as 8 signed numbers."""
+    """A 1024-bit parity sketch of each set, as 16 signed numbers."""
     sizes = np.diff(first)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     mixed = mix(hashes + np.uint64(77))
@@ -150,7 +152,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
                     keep[lot + i] = 100 * common >= percent * (len(a) + len(b) - common) > 0
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    sides = [texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")) for side in ("a", "b")]
+    # Only the texts of candidates are sorted out and paired; one for each node.
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = texts.join(nodes, "node").groupBy("node").agg(F.max("text").alias("text"))
+    sides = [needed.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")) for side in ("a", "b")]
     both = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(compare, "a bigint, b bigint")
 
@@ -176,10 +181,15 @@ def connected_groups(links: DataFrame, path: str) -> DataFrame:
         groups, turn = stepped.join(further, "group").select("node", F.least("group", "next").alias("group")), turn + 1
 
 
+def _apart() -> Column:
+    """The number of bits in which two sketches differ, at most the sets' symmetric difference."""
+    return sum(F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(SKETCH_WORDS))
+
+
 def _can_reach(threshold: float) -> Column:
-    """Whether two sketches differ in few enough bits for their sets to reach the threshold."""
-    apart = sum(F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(SKETCH_WORDS))
-    return apart * (1 + threshold) <= (F.col("x.size") + F.col("y.size")) * (1 - threshold) + 1e-6
+    """Whether two sets' sizes and sketches are near enough for the threshold."""
+    alike = F.least("x.size", "y.size") >= threshold * F.greatest("x.size", "y.size") - 1e-6
+    return alike & (_apart() * (1 + threshold) <= (F.col("x.size") + F.col("y.size")) * (1 - threshold) + 1e-6)
 
 
 def _sketched(texts: DataFrame) -> DataFrame:
@@ -208,53 +218,50 @@ def with_similar_groups(
     the same rows each time it is read.
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "similar")
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_shingles", "component_id", "_node", "_group")])
+    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_shingles", "component_id", "_node", "size", "least")])
     node = F.xxhash64(F.col(text))
     texts = docs.where(F.col(text).isNotNull()).select(node.alias("node"), F.col(text).alias("text"))
-    block = Window.partitionBy("block")
-    rows = _block_rows(texts, threshold).withColumns({"low": F.min("node").over(block), "high": F.max("node").over(block), "size": F.count("*").over(block)})
-    rows.where("low != high or other is not null").write.parquet(f"{path}/blocks")
+    _sketched(texts).dropDuplicates(["node"]).write.parquet(f"{path}/nodes")
+    nodes = spark.read.parquet(f"{path}/nodes")
+    block = Window.partitionBy("block").orderBy("node")
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    near = {"low": F.first("node").over(whole), "high": F.last("node").over(whole), "next": F.lead("node").over(block)}
+    _block_rows(texts, threshold).withColumns(near).where("low != high or other is not null").write.parquet(f"{path}/blocks")
     rows = spark.read.parquet(f"{path}/blocks")
-    single = texts.groupBy("node").agg(F.max("text").alias("text"))
 
-    def ordered(a: Column, b: Column) -> DataFrame:
-        return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a != b")
-
-    ends = ordered(F.col("node"), F.col("low")).union(ordered(F.col("node"), F.coalesce("other", "high"))).distinct()
-    _verified(ends, single, threshold).write.parquet(f"{path}/links-0")
+    # The partners that share the most blocks are the likeliest; the rest waits for the groups.
+    partners = rows.select("node", F.explode(F.array("low", "high", "next", "other")).alias("partner")).where("partner != node")
+    likeliest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "partner"))
+    partners = partners.groupBy("node", "partner").count().withColumn("place", likeliest).where(F.col("place") <= PROPOSALS)
+    both = partners.join(nodes.alias("x"), F.col("partner") == F.col("x.node")).join(nodes.alias("y"), partners["node"] == F.col("y.node"))
+    tried = both.where(_can_reach(threshold)).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    tried.distinct().write.parquet(f"{path}/tried")
+    tried = spark.read.parquet(f"{path}/tried")
+    _verified(tried, texts, threshold).write.parquet(f"{path}/links-0")
     links = spark.read.parquet(f"{path}/links-0")
     groups = connected_groups(links, f"{path}/first")
+
     members = rows.select(F.coalesce("shared", "block").alias("block"), "node").union(rows.where("other is not null").select("shared", "other")).distinct()
     members = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    open_blocks = members.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low != high and n > 2")
-    members.join(open_blocks.select("block"), "block", "left_semi").write.parquet(f"{path}/open")
-    members = spark.read.parquet(f"{path}/open")
-    if not members.isEmpty():
-        sketches = _sketched(texts.join(members.select("node").distinct(), "node", "left_semi")).dropDuplicates(["node"])
-        members = members.join(sketches, "node")
-        apart = (F.col("x.block") == F.col("y.block")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
-        rest = members.alias("x").join(members.alias("y"), apart & _can_reach(threshold)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        _verified(rest.distinct().join(ends, ["a", "b"], "left_anti"), single, threshold).write.parquet(f"{path}/links-1")
+    open_blocks = members.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    members = members.join(open_blocks.select("block"), "block").join(nodes, "node")
+    apart = (F.col("x.block") == F.col("y.block")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
+    rest = members.alias("x").join(members.alias("y"), apart & _can_reach(threshold)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    rest.distinct().join(tried, ["a", "b"], "left_anti").write.parquet(f"{path}/rest")
+    rest = spark.read.parquet(f"{path}/rest")
+    if not rest.isEmpty():
+        _verified(rest, texts, threshold).write.parquet(f"{path}/links-1")
         more = spark.read.parquet(f"{path}/links-1")
         groups = groups if more.isEmpty() else connected_groups(links.union(more), f"{path}/second")
-    return _with_groups(docs, groups, node, id, text, docs.columns if keep is None else keep)
+    return _with_groups(docs, nodes.select("node", "size"), groups, node, id, docs.columns if keep is None else keep)
 
 
-def _with_groups(docs: DataFrame, groups: DataFrame, node: Column, id: str, text: str, keep: list[str]) -> DataFrame:
-    """Join each document to its group's smallest id, by way of small rows without texts."""
-    passed = [c for c in docs.columns if c in keep or c == id]
-    fields = [f"`{name}` {kind}" for name, kind in docs.select(*[F.col(f"`{c}`") for c in passed]).dtypes]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [np.diff(first) for _, _, _, first in _sets_of(batch.column("_text"))]
-            sizes = pa.array(np.concatenate(sizes) if sizes else np.zeros(0, dtype=np.int64), pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sizes], names=[*batch.schema.names[:-1], "n_shingles"])
-
-    counted = docs.select(*[F.col(f"`{c}`") for c in passed], node.alias("_node"), F.col(text).alias("_text")).mapInArrow(count, ", ".join([*fields, "_node bigint", "n_shingles bigint"]))
+def _with_groups(docs: DataFrame, nodes: DataFrame, groups: DataFrame, node: Column, id: str, keep: list[str]) -> DataFrame:
+    """Join each document to its set's size and its group's smallest id."""
     ids = docs.select(node.alias("node"), F.col(id).alias("id")).groupBy("node").agg(F.min("id").alias("id"))
-    ids = ids.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    least = ids.groupBy("group").agg(F.min("id").alias("component_id"))
-    by_node = ids.join(least, "group").select(F.col("node").alias("_node"), "component_id")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(id))
-    return counted.join(by_node, "_node", "left").select(*[F.col(f"`{c}`") for c in keep], "n_shingles", component.alias("component_id"))
+    ids = ids.join(nodes, "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    least = ids.groupBy("group").agg(F.min("id").alias("least"))
+    by_node = ids.join(least, "group").select(F.col("node").alias("_node"), "size", "least")
+    found = docs.withColumn("_node", node).join(by_node, "_node", "left")
+    component = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col(id)).alias("component_id")
+    return found.select(*[F.col(f"`{c}`") for c in keep], F.coalesce("size", F.lit(0)).cast("bigint").alias("n_shingles"), component)

@@ -68,12 +68,12 @@ def _pick(choices: list[str], noise: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), _number(noise, at, len(choices)) + 1)
 
 
-def _same_form(entity: Column, noise: Column, keep: Column | int = 0) -> Column:
+def _same_form(entity: Column, stream: Column, keep: Column | int = 0) -> Column:
     """Other digits and letters in the places of the entity's own, after the first ``keep`` characters.
 
-    Digits stay digits, letters keep their case and a to f their range, as in hexadecimal numbers; punctuation and letters of other scripts stay.
+    Digits stay digits, letters keep their case and a to f their range, as in hexadecimal
+    numbers; punctuation and letters of other scripts stay.
     """
-    stream = F.concat(noise, F.sha2(noise, 256), F.sha2(F.concat(noise, F.lit("+")), 256), F.sha2(F.concat(noise, F.lit("-")), 256))
     keep = F.lit(keep) if isinstance(keep, int) else keep
 
     def other(char: Column, i: Column) -> Column:
@@ -100,9 +100,18 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - F.aggregate(F.sequence(F.lit(1), F.lit(15)), F.lit(0), add) % 10) % 10).cast("string")
 
 
-def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column:
-    """The replacement of one entity at a given attempt."""
-    noise = _noise(entity, key, attempt)
+def with_surrogates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
+    """Add each entity's ``surrogate`` at a given attempt to ``entity`` and ``kind``."""
+    noise, more = F.col("noise"), [F.sha2(F.concat(F.col("noise"), F.lit(sign)), 256) for sign in "+-*"]
+    # Columns of their own, so that no hash is computed anew for every character.
+    drawn = entities.withColumn("noise", _noise(F.col("entity"), key, F.lit(attempt))).withColumn("stream", F.concat(noise, *more))
+    digits = _same_form(F.regexp_replace("entity", "[^0-9]", ""), F.col("stream"), 1)
+    drawn = drawn.withColumn("digits", F.when(F.col("kind") == "card", F.substring(digits, 1, 15)))
+    new = _surrogate(F.col("entity"), F.col("kind"), noise, F.col("stream"), F.col("digits"))
+    return drawn.withColumn("surrogate", new).select("entity", "kind", "surrogate")
+
+
+def _surrogate(entity: Column, kind: Column, noise: Column, stream: Column, digits: Column) -> Column:
     cyrillic = entity.rlike(r"\p{IsCyrillic}")
     alphabet = lambda latin, other: F.when(cyrillic, other).otherwise(latin)
     title = F.regexp_extract(entity, rf"^({_TITLE})", 1)
@@ -118,9 +127,7 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column
     )
     # Addresses of the reserved block 240.0.0.0/4 belong to nobody.
     ip = F.concat_ws(".", (_number(noise, 19, 16) + 240).cast("string"), *[_number(noise, at, 256).cast("string") for at in (1, 7, 13)])
-    digits = F.regexp_replace(entity, "[^0-9]", "")
-    card = F.substring(_same_form(digits, noise, 1), 1, 15)
-    card = F.concat(card, _check_digit(card))
+    card = F.concat(digits, _check_digit(digits))
     spaced = F.regexp_extract(entity, "([ -])", 1)
     card = F.concat_ws("", *[x for at in (1, 5, 9, 13) for x in ([spaced] if at > 1 else []) + [F.substring(card, at, 4)]])
     country = F.length(F.regexp_extract(entity, r"^(\+[0-9]{1,3}(?=[ .(-])|\+[0-9])", 1))
@@ -130,10 +137,10 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column
         .when(kind == "person", person)
         .when(kind == "ip", ip)
         .when(kind == "card", card)
-        .when(kind == "phone", _same_form(entity, noise, country))
-        .when(kind == "secret", _same_form(entity, noise, label))
-        .when(kind == "iban", _same_form(entity, noise, 2))
-        .otherwise(_same_form(entity, noise))
+        .when(kind == "phone", _same_form(entity, stream, country))
+        .when(kind == "secret", _same_form(entity, stream, label))
+        .when(kind == "iban", _same_form(entity, stream, 2))
+        .otherwise(_same_form(entity, stream))
     )
 
 
@@ -150,7 +157,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     every = spark.read.parquet(f"{path}/entities")
     open_, done, attempt = every, [], 0
     while True:
-        drawn = open_.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), key, F.lit(attempt)))
+        drawn = with_surrogates(open_, key, attempt)
         drawn.write.parquet(f"{path}/drawn-{attempt}")
         drawn = spark.read.parquet(f"{path}/drawn-{attempt}")
         taken = [every.select(F.col("entity").alias("surrogate")), *[table.select("surrogate") for table in done]]
