@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docstream.functions import payload as P
@@ -104,7 +104,11 @@ def distinct_records(stream: DataFrame) -> DataFrame:
 
 
 def with_payload(stream: DataFrame, name: str = "_payload") -> DataFrame:
-    """Add the parsed payload object (VARIANT, NULL for rejects)."""
+    """Add the parsed payload object (VARIANT, NULL for rejects).
+
+    Of a key that an object repeats, the last value counts; the session is told so.
+    """
+    stream.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return stream.withColumn(name, P.parse_payload(F.col("data")))
 
 
@@ -123,16 +127,25 @@ def decode(
     fields in order, and ``supplied`` (sorted profile fields the payload contains,
     null-valued ones included) when ``supplied`` is true.
     """
-    records = distinct_records(stream) if dedup else stream
-    parsed = with_payload(records).where(F.col("_payload").isNotNull())
     obj = F.col("_payload")
-    front = [F.col(c) for c in keep]
-    if batch_no:
-        front.append(batch_number("arrival_ts").alias("batch_no"))
+    names = [*keep, *(["batch_no"] if batch_no else [])]
+    front = [F.col(c) for c in dict.fromkeys([*keep, "seq"])]
+    front += [batch_number("arrival_ts").alias("batch_no")] if batch_no else []
+    out = [*names, *spec.names, *(["supplied"] if supplied else [])]
+    return _typed(with_payload(stream), spec, front, obj, dedup, supplied).where("valid").select(*out)
+
+
+def _typed(parsed: DataFrame, spec: RecordSpec, front: list[Column], obj: Column, dedup: bool, supplied: bool) -> DataFrame:
+    """Typed fields behind ``front`` and a ``valid`` flag, each record once.
+
+    Copies are removed after parsing, so that only the columns somebody reads are
+    shuffled, never the payload text.
+    """
     extra = [P.supplied_fields(obj, list(spec.profile)).alias("supplied")] if supplied else []
-    raw = parsed.select(*front, *spec.raw_columns(obj), *extra)
-    names = [c for c in keep] + (["batch_no"] if batch_no else [])
-    return raw.select(*names, *[spec.typed(n) for n in spec.names], *(["supplied"] if supplied else []))
+    raw = parsed.select(*front, obj.isNotNull().alias("valid"), *spec.raw_columns(obj), *extra)
+    others = [c for c in raw.columns if c not in spec.names]
+    typed = raw.select(*others, *[spec.typed(n) for n in spec.names])
+    return distinct_records(typed) if dedup else typed
 
 
 def decode_all(stream: DataFrame, spec: RecordSpec, *, dedup: bool = True, supplied: bool = False) -> DataFrame:
@@ -141,23 +154,15 @@ def decode_all(stream: DataFrame, spec: RecordSpec, *, dedup: bool = True, suppl
     Typed fields are NULL for rejects. One parse per record serves both the valid
     rows and the quarantine, which is what a streaming batch caches.
     """
-    records = distinct_records(stream) if dedup else stream
-    obj = F.col("_payload")
-    front = [*[F.col(c) for c in ENVELOPE], batch_number("arrival_ts").alias("batch_no"), obj.isNotNull().alias("valid")]
-    extra = [P.supplied_fields(obj, list(spec.profile)).alias("supplied")] if supplied else []
-    raw = with_payload(records).select(*front, *spec.raw_columns(obj), *extra)
-    names = [*ENVELOPE, "batch_no", "valid"]
-    return raw.select(*names, *[spec.typed(n) for n in spec.names], *(["supplied"] if supplied else []))
+    front = [*[F.col(c) for c in ENVELOPE], batch_number("arrival_ts").alias("batch_no")]
+    typed = _typed(with_payload(stream), spec, front, F.col("_payload"), dedup, supplied)
+    return typed.select(*ENVELOPE, "batch_no", "valid", *spec.names, *(["supplied"] if supplied else []))
 
 
 def rejects(stream: DataFrame, *, dedup: bool = True) -> DataFrame:
     """Records whose payload is not exactly one JSON object, envelope unchanged."""
-    records = distinct_records(stream) if dedup else stream
-    return (
-        with_payload(records)
-        .where(F.col("_payload").isNull())
-        .select(*[c for c in records.columns if c != "_payload"])
-    )
+    bad = with_payload(stream).where(F.col("_payload").isNull()).select(*stream.columns)
+    return distinct_records(bad) if dedup else bad
 
 
 def decode_orders(stream: DataFrame, **kw) -> DataFrame:
@@ -173,12 +178,11 @@ def classify(stream: DataFrame, spec: RecordSpec, *, dedup: bool = True) -> Data
 
     Used by monitors that count rejects and null keys side by side in one pass.
     """
-    records = distinct_records(stream) if dedup else stream
-    parsed = with_payload(records)
     obj = F.col("_payload")
-    return parsed.select(
-        *[c for c in records.columns],
+    records = with_payload(stream).select(
+        *stream.columns,
         batch_number("arrival_ts").alias("batch_no"),
         obj.isNotNull().alias("valid"),
         spec.value(obj, spec.key).alias("key"),
     )
+    return distinct_records(records) if dedup else records

@@ -115,7 +115,7 @@ def profile_patches(spark: SparkSession, tables: str) -> DataFrame:
     patches = field_patches(I.customers(spark, tables), "customer_id", fields, group_by=["batch_no"])
     root = new_work_dir(spark, "profile-patches")
     write_batches(patches.withColumnRenamed("customer_id", "_id"), root, column="batch_no", fmt="parquet")
-    return spark.read.parquet(root).select(*PATCH_COLUMNS)
+    return spark.read.parquet(root).withColumn("batch_no", F.col("batch_no").cast("bigint")).select(*PATCH_COLUMNS)
 
 
 PROFILE_PATCHES_SQL = f"""
@@ -160,16 +160,19 @@ def order_archive_replay_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """The order archive without the copies replayed batches left.
 
     Archived order rows have no sequence number, so identical rows may be two
-    genuine orders. A replayed batch, though, repeats every one of its rows: when
-    each distinct row of a batch occurs at least ``r`` times, the batch was
-    written ``r`` times and each row keeps ``count // r`` copies. Batches with any
-    single-copy row are left as they are.
+    genuine orders. A replayed batch, though, repeats every one of its rows equally
+    often: when the counts of a batch's distinct rows have a greatest common divisor
+    ``r`` above 1, the batch was written ``r`` times and each row keeps ``count / r``
+    copies. All other batches are left as they are.
     """
     archive = I.order_archive(spark, tables)
     distinct_rows = archive.groupBy(*ARCHIVE_COLUMNS).agg(F.count("*").alias("copies"))
-    replays = distinct_rows.groupBy("batch_id").agg(F.min("copies").alias("writes"))
+    # A batch has few different counts, however many rows.
+    counts = distinct_rows.groupBy("batch_id").agg(F.collect_set("copies").alias("counts"))
+    common = F.filter(F.sequence(F.array_min("counts"), F.lit(1), F.lit(-1)), lambda r: F.forall("counts", lambda n: n % r == 0))
+    replays = counts.select("batch_id", F.get(common, F.lit(0)).alias("writes"))
     kept = distinct_rows.join(replays, "batch_id").select(
-        *ARCHIVE_COLUMNS, F.greatest(F.lit(1), (F.col("copies") / F.col("writes")).cast("bigint")).alias("keep")
+        *ARCHIVE_COLUMNS, (F.col("copies") / F.col("writes")).cast("bigint").alias("keep")
     )
     cleaned = kept.select(*ARCHIVE_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("keep").cast("int"))).alias("_k")).drop("_k")
     root = new_work_dir(spark, "order-archive-clean")
@@ -180,9 +183,9 @@ def order_archive_replay_dedup(spark: SparkSession, tables: str) -> DataFrame:
 ORDER_ARCHIVE_REPLAY_DEDUP_SQL = """
 WITH d AS (SELECT customer_id, order_id, price, product_name, quantity, batch_id, count(*) AS copies
            FROM order_archive GROUP BY ALL),
-w AS (SELECT batch_id, min(copies) AS writes FROM d GROUP BY 1)
+w AS (SELECT batch_id, list_reduce(list(DISTINCT copies), (a, b) -> gcd(a, b)) AS writes FROM d GROUP BY 1)
 SELECT customer_id, order_id, price, product_name, quantity, batch_id
-FROM d JOIN w USING (batch_id), range(greatest(1, copies // writes))
+FROM d JOIN w USING (batch_id), range(copies // writes)
 """
 
 

@@ -211,7 +211,7 @@ FROM prof FULL OUTER JOIN o ON prof._id = o._id
 def document_json_export(spark: SparkSession, tables: str) -> DataFrame:
     """Write the final documents as JSON lines, one object per customer, and read them back."""
     path = new_work_dir(spark, "documents-json")
-    final_documents(spark, tables).write.mode("errorifexists").json(path)
+    final_documents(spark, tables).drop("n_orders").write.mode("errorifexists").json(path)
     lines = spark.read.text(path)
     return lines.select(F.get_json_object("value", "$._id").cast("bigint").alias("_id"), F.col("value").alias("doc"))
 

@@ -387,7 +387,7 @@ def profile_only_documents(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("_id")
         .agg(F.count("*").alias("n_profile_records"))
     )
-    ordered = I.order_keys(spark, tables).select(F.col("customer_id").alias("_id")).where(F.col("_id").isNotNull())
+    ordered = I.order_keys(spark, tables).select(F.col("customer_id").alias("_id")).where(F.col("_id").isNotNull()).distinct()
     return counts.join(ordered, "_id", "left_anti")
 
 

@@ -37,6 +37,8 @@ def scratch_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir")
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     base = configured or tempfile.mkdtemp(prefix="docstream-")
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir() or base

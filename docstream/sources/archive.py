@@ -58,6 +58,10 @@ CUSTOMER_RECORD_SCHEMA = StructType(
 )
 
 
+# JSON would otherwise keep milliseconds only.
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def append_batch(
     df: DataFrame,
     root: str,
@@ -69,7 +73,7 @@ def append_batch(
 ) -> str:
     """Write one batch into ``root/<column>=<batch_id>`` (JSON by default), replacing any earlier copy."""
     path = f"{root.rstrip('/')}/{column}={batch_id}"
-    df.write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(path)
+    df.write.mode("overwrite").option("timestampFormat", TIMESTAMPS).partitionBy(*partition_by).format(fmt).save(path)
     return path
 
 
@@ -89,6 +93,7 @@ def write_batches(df: DataFrame, root: str, *, column: str = "batch_no", fmt: st
         df.repartitionByRange(tasks, column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("timestampFormat", TIMESTAMPS)
         .partitionBy(column)
         .format(fmt)
         .save(root)
@@ -113,7 +118,7 @@ def read_archive(
     """
     full_schema = StructType([*schema.fields, StructField(column, LongType())])
     try:
-        df = spark.read.schema(full_schema).format(fmt).load(root)
+        df = spark.read.schema(full_schema).option("timestampFormat", TIMESTAMPS).format(fmt).load(root)
     except AnalysisException as exc:
         if (exc.getCondition() or "") in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return spark.createDataFrame([], full_schema)

@@ -2,9 +2,9 @@
 
 A rewrite (a compaction, a cleaned archive, a rebuilt collection) goes to
 ``<root>/version=<n>`` and becomes visible only when its write job has
-committed. Readers of the table see either the old version or the complete new
-one, never a partial or doubled table. Old versions stay until someone removes
-them.
+finished: only then is its number added to the small table ``<root>/finished``, by
+which readers choose. They see either the old version or the complete new one,
+never a partial or doubled table. Old versions stay until someone removes them.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     version = time.time_ns() // 1000
     path = f"{root.rstrip('/')}/version={version}"
     df.write.mode("errorifexists").format(fmt).save(path)
+    finished = df.sparkSession.createDataFrame([(version,)], "version bigint")
+    finished.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/finished")
     return path
 
 
 def read_latest(spark: SparkSession, root: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Rows of the newest committed version under ``root``."""
+    """Rows of the newest finished version under ``root``, none if it is empty."""
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    versions = reader.load(root)
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+    newest = spark.read.parquet(f"{root.rstrip('/')}/finished").agg(F.max("version")).first()[0]
+    return reader.load(f"{root.rstrip('/')}/version={newest}")

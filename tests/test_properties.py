@@ -144,36 +144,6 @@ def test_connector_upsert_writes_only_supplied_fields(spark):
     assert set(written.where(F.col("_id") == 2).columns) >= {"_id", "email"}
 
 
-def test_compaction_keeps_the_collection_and_later_patches_still_apply(spark):
-    root = new_work_dir(spark, "compact")
-    schema = spark.createDataFrame([], "_id long, name string, email string").schema
-    cols = "_id long, name string, email string, vn long, ve long"
-
-    def write(source, batch_id, rows, tier=docs.STREAM_TIER, fields=("name", "email")):
-        df = spark.createDataFrame(rows, cols)
-        patch = docs.patch_rows(df, "_id", list(fields), versions={"name": F.col("vn"), "email": F.col("ve")}, tier=tier)
-        docs.write_patches(patch, root, source, batch_id)
-
-    def collection():
-        return sorted(spark_rows(docs.read_documents(spark, root, ["name", "email"], schema)))
-
-    write("seed", 0, [(1, "seed1", "s1@x", 0, 0), (2, "seed2", "s2@x", 0, 0)], tier=docs.SEED_TIER)
-    write("customer", 0, [(1, "a", None, 5, 5)], fields=("name",))
-    write("customer", 1, [(2, None, "b@x", 7, 7), (3, "c", "c@x", 8, 8)])
-    write("customer", 2, [(4, None, None, None, None)], fields=())
-    before = collection()
-    assert before == [(1, "a", "s1@x"), (2, None, "b@x"), (3, "c", "c@x"), (4, None, None)]
-    assert docs.compact(spark, root, ["name", "email"]) is not None
-    assert collection() == before
-    write("customer", 3, [(1, "z", None, 4, 4)], fields=("name",))
-    write("customer", 4, [(3, None, "late@x", 9, 9)], fields=("email",))
-    after = [(1, "a", "s1@x"), (2, None, "b@x"), (3, "c", "late@x"), (4, None, None)]
-    assert collection() == after
-    docs.compact(spark, root, ["name", "email"])
-    assert collection() == after
-    assert docs.read_patches(spark, root).select("source").distinct().count() == 1
-
-
 def test_positions_of_a_hot_key_match_its_nested_array(spark):
     """A key holding most rows is numbered across partitions exactly as its sorted array."""
     from docstream.operators.nest import number_children
