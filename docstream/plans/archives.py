@@ -183,7 +183,7 @@ def order_archive_replay_dedup(spark: SparkSession, tables: str) -> DataFrame:
 ORDER_ARCHIVE_REPLAY_DEDUP_SQL = """
 WITH d AS (SELECT customer_id, order_id, price, product_name, quantity, batch_id, count(*) AS copies
            FROM order_archive GROUP BY ALL),
-w AS (SELECT batch_id, list_reduce(list(DISTINCT copies), (a, b) -> gcd(a, b)) AS writes FROM d GROUP BY 1)
+w AS (SELECT batch_id, list_reduce(list(DISTINCT copies), lambda a, b: gcd(a, b)) AS writes FROM d GROUP BY 1)
 SELECT customer_id, order_id, price, product_name, quantity, batch_id
 FROM d JOIN w USING (batch_id), range(copies // writes)
 """

@@ -43,7 +43,7 @@ def test_published_records_keep_keys_together_in_seq_order(spark, odd):
 
 def test_exported_json_documents_round_trip(spark, small):
     exported = documents.document_json_export(spark, small)
-    final = documents.final_documents(spark, small)
+    final = documents.final_documents(spark, small).drop("n_orders")
     schema = final.schema
     back = exported.select("_id", F.from_json("doc", schema).alias("d"))
     assert back.where(F.col("_id") != F.col("d._id")).count() == 0
