@@ -229,12 +229,14 @@ def with_similar_groups(
     _block_rows(texts, threshold).withColumns(near).where("low != high or other is not null").write.parquet(f"{path}/blocks")
     rows = spark.read.parquet(f"{path}/blocks")
 
-    # The partners that share the most blocks are the likeliest; the rest waits for the groups.
+    # Of the partners that share the most blocks, those with the nearest sketches; the rest waits for the groups.
     partners = rows.select("node", F.explode(F.array("low", "high", "next", "other")).alias("partner")).where("partner != node")
-    likeliest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "partner"))
-    partners = partners.groupBy("node", "partner").count().withColumn("place", likeliest).where(F.col("place") <= PROPOSALS)
-    both = partners.join(nodes.alias("x"), F.col("partner") == F.col("x.node")).join(nodes.alias("y"), partners["node"] == F.col("y.node"))
-    tried = both.where(_can_reach(threshold)).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    likeliest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.xxhash64("node", "partner")))
+    partners = partners.groupBy("node", "partner").count().withColumn("place", likeliest).where(F.col("place") <= 4 * PROPOSALS)
+    both = partners.drop("count", "place").join(nodes.alias("x"), F.col("partner") == F.col("x.node")).join(nodes.alias("y"), partners["node"] == F.col("y.node"))
+    both = both.where(_can_reach(threshold)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), _apart().alias("apart"))
+    nearest = F.row_number().over(Window.partitionBy("b").orderBy("apart", "a"))
+    tried = both.withColumn("place", nearest).where(F.col("place") <= PROPOSALS).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     tried.distinct().write.parquet(f"{path}/tried")
     tried = spark.read.parquet(f"{path}/tried")
     _verified(tried, texts, threshold).write.parquet(f"{path}/links-0")
@@ -242,18 +244,34 @@ def with_similar_groups(
     groups = connected_groups(links, f"{path}/first")
 
     members = rows.select(F.coalesce("shared", "block").alias("block"), "node").union(rows.where("other is not null").select("shared", "other")).distinct()
+    # A document that links to a group needs one link only, so the nearest pairs go first; the last round tries all others.
+    for turn, most in enumerate((1, 32, None), 1):
+        rest = _pairs_between_groups(members, groups, nodes, threshold).join(tried, ["a", "b"], "left_anti")
+        if most:
+            sides = [Window.partitionBy(node, group).orderBy("apart", other) for node, group, other in (("a", "group_b", "b"), ("b", "group_a", "a"))]
+            rest = rest.withColumns({f"place{i}": F.row_number().over(side) for i, side in enumerate(sides)}).where(f"place0 <= {most} and place1 <= {most}")
+        rest.select("a", "b").write.parquet(f"{path}/tried-{turn}")
+        rest = spark.read.parquet(f"{path}/tried-{turn}")
+        if rest.isEmpty():
+            break
+        _verified(rest, texts, threshold).write.parquet(f"{path}/links-{turn}")
+        more = spark.read.parquet(f"{path}/links-{turn}")
+        tried = tried.union(rest)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_groups(links, f"{path}/groups-{turn}")
+    return _with_groups(docs, nodes.select("node", "size"), groups, node, id, docs.columns if keep is None else keep)
+
+
+def _pairs_between_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` that share a block, are in different groups, and can reach the threshold."""
     members = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     open_blocks = members.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     members = members.join(open_blocks.select("block"), "block").join(nodes, "node")
     apart = (F.col("x.block") == F.col("y.block")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
-    rest = members.alias("x").join(members.alias("y"), apart & _can_reach(threshold)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    rest.distinct().join(tried, ["a", "b"], "left_anti").write.parquet(f"{path}/rest")
-    rest = spark.read.parquet(f"{path}/rest")
-    if not rest.isEmpty():
-        _verified(rest, texts, threshold).write.parquet(f"{path}/links-1")
-        more = spark.read.parquet(f"{path}/links-1")
-        groups = groups if more.isEmpty() else connected_groups(links.union(more), f"{path}/second")
-    return _with_groups(docs, nodes.select("node", "size"), groups, node, id, docs.columns if keep is None else keep)
+    pairs = members.alias("x").join(members.alias("y"), apart & _can_reach(threshold))
+    names = {"a": "x.node", "b": "y.node", "group_a": "x.group", "group_b": "y.group"}
+    return pairs.select(*[F.col(c).alias(name) for name, c in names.items()], _apart().alias("apart")).distinct()
 
 
 def _with_groups(docs: DataFrame, nodes: DataFrame, groups: DataFrame, node: Column, id: str, keep: list[str]) -> DataFrame:
