@@ -8,9 +8,10 @@ most ``(1 - t) / (1 + t)`` of their sizes' sum; a band of sizes has more blocks
 so by the pigeonhole principle such sets agree on a whole block. Joining on equal blocks
 proposes pairs, and the full sets decide.
 
-Blocks that many documents share don't give all pairs. Each document is first compared
-with the few partners that share the most blocks with it, among the first, last and next
-one of each of its blocks. The links found are joined to groups, and only documents of a block
+Blocks that many documents share don't give all pairs. The documents of a block are put in
+the order of the blocks that follow it in their own sketches, so that neighbours have several
+blocks in common. Each document is first compared with the few partners that share the most
+blocks with it, among the first, last and next one of each of its blocks. The links found are joined to groups, and only documents of a block
 that are still in different groups are compared with each other, after sketches and sizes
 have ruled out what cannot reach the threshold.
 """
@@ -59,8 +60,18 @@ def _sets_of(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
         yield at, end, *shingle_sets(words)
 
 
-def _sketch_blocks(hashes: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of every non-empty block of every set, and the set's number.
+def _following(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For every block, 16 bits of each of the four blocks after it in its set, which is taken as a ring."""
+    begin = np.searchsorted(owners, owners)
+    count = np.searchsorted(owners, owners, side="right") - begin
+    place, bits = np.arange(len(keys)) - begin, np.zeros(len(keys), dtype=np.uint64)
+    for step in range(1, 5):
+        bits = bits << np.uint64(16) | keys[begin + (place + step) % count] >> np.uint64(48)
+    return bits
+
+
+def _sketch_blocks(hashes: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of every non-empty block of every set, what follows each, and the set's number.
 
     A set is sketched for the band of its size, and for the next if a partner could be there.
     Small sets' blocks are single shingles. Long sets are sketched from a fixed share of all
@@ -69,7 +80,8 @@ def _sketch_blocks(hashes: np.ndarray, first: np.ndarray, threshold: float) -> t
     sizes = np.diff(first)
     band = np.floor(np.log(np.maximum(sizes, 1)) / math.log(BAND) + 1e-9).astype(np.int64)
     highest = np.floor(np.log(np.maximum(sizes / threshold, 1)) / math.log(BAND) + 1e-9).astype(np.int64)
-    keys, owners = [], []
+    none = np.zeros(0, dtype=np.uint64)
+    keys, following, owners = [none], [none], [np.zeros(0, dtype=np.int64)]
     for step in (0, 1):
         for own in np.unique(band[(sizes > 0) & (highest >= band + step)]):
             rows = np.flatnonzero((band == own) & (sizes > 0) & (highest >= band + step))
@@ -82,6 +94,7 @@ def _sketch_blocks(hashes: np.ndarray, first: np.ndarray, threshold: float) -> t
                 tokens, owner = mix(tokens[taken]), owner[taken]
             if upper <= 32:
                 keys.append(tokens)
+                following.append(_following(tokens, owner))
                 owners.append(owner)
                 continue
             blocks = int(0.4 * min(upper, SAMPLED))
@@ -91,10 +104,9 @@ def _sketch_blocks(hashes: np.ndarray, first: np.ndarray, threshold: float) -> t
             parity = np.bitwise_xor.reduceat(tokens[order], edges) if len(edges) else tokens[:0]
             place = place[order][edges]
             keys.append(mix(parity ^ mix((place % blocks + 1000 * (own + step)).astype(np.uint64))))
+            following.append(_following(keys[-1], place // blocks))
             owners.append(place // blocks)
-    if not keys:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+    return np.concatenate(keys), np.concatenate(following), np.concatenate(owners)
 
 
 def _bit_sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -108,31 +120,19 @@ def _bit_sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _block_rows(texts: DataFrame, threshold: float) -> DataFrame:
-    """``block`` and ``node`` of every text's blocks.
-
-    Blocks that a batch holds several times are combined before they are shuffled: only the
-    first node stays in the block; the others get a block of their own and name it as ``other``.
-    """
+    """``block``, ``following`` and ``node`` of every text's blocks; texts repeated in a batch count once."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, keys, owners = batch.column("node").to_numpy(), [], []
+            _, once = np.unique(batch.column("node").to_numpy(), return_index=True)
+            batch = batch.take(pa.array(once))
+            nodes = batch.column("node").to_numpy()
             for at, _, hashes, first in _sets_of(batch.column("text")):
-                key, owner = _sketch_blocks(hashes, first, threshold)
-                keys.append(key)
-                owners.append(owner + at)
-            key, node = np.concatenate(keys), nodes[np.concatenate(owners)]
-            order = np.lexsort((node, key))
-            key, node = key[order], node[order]
-            again = np.zeros(len(key), dtype=bool)
-            again[1:] = key[1:] == key[:-1]
-            leader = node[np.maximum.accumulate(np.where(again, 0, np.arange(len(key))))]
-            real = ~again | (node != leader)
-            alone = np.where(again, mix(key ^ node.view(np.uint64)), key)
-            columns = [alone.view(np.int64), node, pa.array(key.view(np.int64), mask=~again), pa.array(leader, mask=~again)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "node", "shared", "other"]).filter(pa.array(real))
-
-    return texts.select("node", "text").mapInArrow(sketch, "block bigint, node bigint, shared bigint, other bigint")
+                key, following, owner = _sketch_blocks(hashes, first, threshold)
+                columns = [key.view(np.int64), following.view(np.int64), nodes[owner + at]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "following", "node"])
+
+    return texts.select("node", "text").mapInArrow(sketch, "block bigint, following bigint, node bigint")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -223,14 +223,15 @@ def with_similar_groups(
     texts = docs.where(F.col(text).isNotNull()).select(node.alias("node"), F.col(text).alias("text"))
     _sketched(texts).dropDuplicates(["node"]).write.parquet(f"{path}/nodes")
     nodes = spark.read.parquet(f"{path}/nodes")
-    block = Window.partitionBy("block").orderBy("node")
+    block = Window.partitionBy("block").orderBy("following", "node")
     whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     near = {"low": F.first("node").over(whole), "high": F.last("node").over(whole), "next": F.lead("node").over(block)}
-    _block_rows(texts, threshold).withColumns(near).where("low != high or other is not null").write.parquet(f"{path}/blocks")
+    several = F.min("node").over(whole) != F.max("node").over(whole)
+    _block_rows(texts, threshold).withColumns(near | {"several": several}).where("several").drop("following", "several").write.parquet(f"{path}/blocks")
     rows = spark.read.parquet(f"{path}/blocks")
 
     # Of the partners that share the most blocks, those with the nearest sketches; the rest waits for the groups.
-    partners = rows.select("node", F.explode(F.array("low", "high", "next", "other")).alias("partner")).where("partner != node")
+    partners = rows.select("node", F.explode(F.array("low", "high", "next")).alias("partner")).where("partner != node")
     likeliest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.xxhash64("node", "partner")))
     partners = partners.groupBy("node", "partner").count().withColumn("place", likeliest).where(F.col("place") <= 4 * PROPOSALS)
     both = partners.drop("count", "place").join(nodes.alias("x"), F.col("partner") == F.col("x.node")).join(nodes.alias("y"), partners["node"] == F.col("y.node"))
@@ -243,20 +244,27 @@ def with_similar_groups(
     links = spark.read.parquet(f"{path}/links-0")
     groups = connected_groups(links, f"{path}/first")
 
-    members = rows.select(F.coalesce("shared", "block").alias("block"), "node").union(rows.where("other is not null").select("shared", "other")).distinct()
-    # A document that links to a group needs one link only, so the nearest pairs go first; the last round tries all others.
-    for turn, most in enumerate((1, 32, None), 1):
-        rest = _pairs_between_groups(members, groups, nodes, threshold).join(tried, ["a", "b"], "left_anti")
-        if most:
+    members = rows.select("block", "node").distinct()
+    _pairs_between_groups(members, groups, nodes, threshold).join(tried, ["a", "b"], "left_anti").write.parquet(f"{path}/left")
+    left = spark.read.parquet(f"{path}/left")
+    # A document that links to a group needs one link only, so the nearest pairs go first; the second round tries all others.
+    for turn in (1, 2):
+        rest = left
+        for side in ("a", "b"):
+            named = groups.select(F.col("node").alias(side), F.col("group").alias(f"group_{side}"))
+            rest = rest.join(named, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
+        rest = rest.where("group_a != group_b")
+        if turn == 1:
             sides = [Window.partitionBy(node, group).orderBy("apart", other) for node, group, other in (("a", "group_b", "b"), ("b", "group_a", "a"))]
-            rest = rest.withColumns({f"place{i}": F.row_number().over(side) for i, side in enumerate(sides)}).where(f"place0 <= {most} and place1 <= {most}")
+            rest = rest.withColumns({f"place{i}": F.row_number().over(side) for i, side in enumerate(sides)}).where("place0 = 1 and place1 = 1")
+        else:
+            rest = rest.join(tried, ["a", "b"], "left_anti")
         rest.select("a", "b").write.parquet(f"{path}/tried-{turn}")
-        rest = spark.read.parquet(f"{path}/tried-{turn}")
-        if rest.isEmpty():
+        tried = spark.read.parquet(f"{path}/tried-{turn}")
+        if tried.isEmpty():
             break
-        _verified(rest, texts, threshold).write.parquet(f"{path}/links-{turn}")
+        _verified(tried, texts, threshold).write.parquet(f"{path}/links-{turn}")
         more = spark.read.parquet(f"{path}/links-{turn}")
-        tried = tried.union(rest)
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_groups(links, f"{path}/groups-{turn}")
@@ -270,8 +278,7 @@ def _pairs_between_groups(members: DataFrame, groups: DataFrame, nodes: DataFram
     members = members.join(open_blocks.select("block"), "block").join(nodes, "node")
     apart = (F.col("x.block") == F.col("y.block")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
     pairs = members.alias("x").join(members.alias("y"), apart & _can_reach(threshold))
-    names = {"a": "x.node", "b": "y.node", "group_a": "x.group", "group_b": "y.group"}
-    return pairs.select(*[F.col(c).alias(name) for name, c in names.items()], _apart().alias("apart")).distinct()
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), _apart().alias("apart")).distinct()
 
 
 def _with_groups(docs: DataFrame, nodes: DataFrame, groups: DataFrame, node: Column, id: str, keep: list[str]) -> DataFrame:
