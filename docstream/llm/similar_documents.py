@@ -33,6 +33,7 @@ WORDS = 5
 BAND = 1.5
 SAMPLED = 288  # shingles that long documents' sketches are made of, at the upper end of a band
 SKETCH_WORDS = 16
+SPARE_BLOCKS = 1.35  # blocks for each shingle by which sets at the threshold can differ; more than 1 for the pigeonhole principle
 PROPOSALS = 4  # partners that a document is compared with before groups are first made
 
 
@@ -61,12 +62,12 @@ def _sets_of(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
 
 
 def _following(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For every block, 16 bits of each of the four blocks after it in its set, which is taken as a ring."""
+    """For every block, 8 bits of each of the four blocks after it in its set, which is taken as a ring."""
     begin = np.searchsorted(owners, owners)
     count = np.searchsorted(owners, owners, side="right") - begin
-    place, bits = np.arange(len(keys)) - begin, np.zeros(len(keys), dtype=np.uint64)
+    place, bits = np.arange(len(keys)) - begin, np.zeros(len(keys), dtype=np.uint32)
     for step in range(1, 5):
-        bits = bits << np.uint64(16) | keys[begin + (place + step) % count] >> np.uint64(48)
+        bits = bits << np.uint32(8) | (keys[begin + (place + step) % count] >> np.uint64(56)).astype(np.uint32)
     return bits
 
 
@@ -81,7 +82,7 @@ def _sketch_blocks(hashes: np.ndarray, first: np.ndarray, threshold: float) -> t
     band = np.floor(np.log(np.maximum(sizes, 1)) / math.log(BAND) + 1e-9).astype(np.int64)
     highest = np.floor(np.log(np.maximum(sizes / threshold, 1)) / math.log(BAND) + 1e-9).astype(np.int64)
     none = np.zeros(0, dtype=np.uint64)
-    keys, following, owners = [none], [none], [np.zeros(0, dtype=np.int64)]
+    keys, following, owners = [none], [none.astype(np.uint32)], [np.zeros(0, dtype=np.int64)]
     for step in (0, 1):
         for own in np.unique(band[(sizes > 0) & (highest >= band + step)]):
             rows = np.flatnonzero((band == own) & (sizes > 0) & (highest >= band + step))
@@ -97,7 +98,7 @@ def _sketch_blocks(hashes: np.ndarray, first: np.ndarray, threshold: float) -> t
                 following.append(_following(tokens, owner))
                 owners.append(owner)
                 continue
-            blocks = int(0.4 * min(upper, SAMPLED))
+            blocks = 1 + int(SPARE_BLOCKS * 2 * (1 - threshold) / (1 + threshold) * min(upper, SAMPLED))
             place = owner * blocks + (tokens % np.uint64(blocks)).astype(np.int64)
             order = np.argsort(place, kind="stable")
             edges = np.flatnonzero(np.diff(place[order], prepend=-1))
@@ -129,10 +130,10 @@ def _block_rows(texts: DataFrame, threshold: float) -> DataFrame:
             nodes = batch.column("node").to_numpy()
             for at, _, hashes, first in _sets_of(batch.column("text")):
                 key, following, owner = _sketch_blocks(hashes, first, threshold)
-                columns = [key.view(np.int64), following.view(np.int64), nodes[owner + at]]
+                columns = [key.view(np.int64), following.view(np.int32), nodes[owner + at]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "following", "node"])
 
-    return texts.select("node", "text").mapInArrow(sketch, "block bigint, following bigint, node bigint")
+    return texts.select("node", "text").mapInArrow(sketch, "block bigint, following int, node bigint")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
