@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from docstream.functions.batching import BATCH_SECONDS
+
 # Columns of an archived order line, as the earlier run of the order job left them.
 ORDER_ARCHIVE_SCHEMA = StructType(
     [
@@ -71,8 +73,13 @@ def append_batch(
     column: str = "batch_id",
     fmt: str = "json",
 ) -> str:
-    """Write one batch into ``root/<column>=<batch_id>`` (JSON by default), replacing any earlier copy."""
+    """Write one batch into ``root/<column>=<batch_id>`` (JSON by default), replacing any earlier copy.
+
+    With ``partition_by`` the batch has subfolders; rows are brought together by them in
+    tasks of about equal size, so that a subfolder has few files and a large one several.
+    """
     path = f"{root.rstrip('/')}/{column}={batch_id}"
+    df = df.hint("rebalance", *partition_by) if partition_by else df
     df.write.mode("overwrite").option("timestampFormat", TIMESTAMPS).partitionBy(*partition_by).format(fmt).save(path)
     return path
 
@@ -100,6 +107,38 @@ def write_batches(df: DataFrame, root: str, *, column: str = "batch_no", fmt: st
     )
 
 
+def record_day(batch_no: Column) -> Column:
+    """The day of an arrival batch, counted like the batches themselves; -1 for records without an arrival time."""
+    return F.coalesce(F.floor(batch_no / (86400 // BATCH_SECONDS)), F.lit(-1)).cast("bigint")
+
+
+def append_index(df: DataFrame, root: str, batch_id: int) -> None:
+    """Keep a few columns of one micro-batch's records by arrival day; ``df`` has a column ``batch_no``.
+
+    Only the folders ``day=<n>/batch_id=<batch_id>`` are replaced when the micro-batch is replayed.
+    """
+    indexed = df.withColumns({"day": record_day(F.col("batch_no")), "batch_id": F.lit(batch_id).cast("bigint")})
+    writer = indexed.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("day", "batch_id").parquet(root)
+
+
+def read_index(records: DataFrame, root: str, schema: StructType, batch_id: int) -> DataFrame:
+    """What earlier micro-batches than ``batch_id`` indexed on the arrival days of ``records``.
+
+    Other days' folders are not even listed, so the cost does not grow with the stream's age.
+    """
+    spark = records.sparkSession
+    days = [str(row["day"]) for row in records.select(record_day(F.col("batch_no")).alias("day")).distinct().collect()]
+    full_schema = StructType([*schema.fields, StructField("day", LongType()), StructField("batch_id", LongType())])
+    try:
+        index = spark.read.schema(full_schema).option("basePath", root).parquet(f"{root}/day={{{','.join(days)}}}")
+    except AnalysisException as exc:
+        if (exc.getCondition() or "") != "PATH_NOT_FOUND":
+            raise
+        index = spark.createDataFrame([], full_schema)
+    return index.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
+
+
 def read_archive(
     spark: SparkSession,
     root: str,

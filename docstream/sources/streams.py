@@ -41,15 +41,14 @@ def read_stream(spark: SparkSession, fmt: str, options: Mapping[str, str] | None
 def stage_replay(landed: DataFrame, path: str, *, batches_per_file: int = 864) -> str:
     """Lay landed records out for replay as a file stream, one file per group of arrival batches.
 
-    Each file holds ``batches_per_file`` whole 100-second arrival batches (864 is
-    one day), so no arrival batch is ever split across two micro-batches when the
-    replay reads one file per trigger.
+    A group is ``batches_per_file`` 100-second arrival batches (864 are one day). Groups
+    too large for one task are written by several, each to a file of its own.
     """
     group = F.floor(batch_number("arrival_ts") / F.lit(batches_per_file)).cast("bigint")
     (
         landed.select(*[F.col(f.name) for f in ENVELOPE_SCHEMA.fields])
         .withColumn("_group", group)
-        .repartition("_group")
+        .hint("rebalance", "_group")
         .sortWithinPartitions("_group", "seq")
         .write.mode("overwrite")
         .partitionBy("_group")

@@ -4,7 +4,7 @@ import pytest
 
 from docstream.plans import documents, fixtures, history, records, reports
 from docstream.session import new_work_dir
-from docstream.sources.archive import ORDER_RECORD_SCHEMA, append_batch
+from docstream.sources.archive import append_batch
 from docstream.streaming import jobs as J
 
 
@@ -40,11 +40,11 @@ def test_decode_reads_only_needed_columns(spark, small):
 
 
 def test_history_plan_does_not_grow_with_batches(spark):
-    """The order job re-reads its archive each batch instead of stacking unions."""
+    """The order job re-reads its history each batch instead of stacking unions."""
     layout = J.Layout(new_work_dir(spark, "plan-size"))
     job = J.OrderJob(layout)
     sizes = []
     for batch_id in range(6):
-        append_batch(spark.createDataFrame([], ORDER_RECORD_SCHEMA), layout.archive("order"), batch_id)
+        append_batch(spark.createDataFrame([(1, batch_id, "tea", 1, 2.5)], J.HISTORY_SCHEMA), layout.history("order"), batch_id, fmt="parquet")
         sizes.append(len(job.history(spark, batch_id)._jdf.queryExecution().optimizedPlan().toString().splitlines()))
     assert max(sizes) == min(sizes)
