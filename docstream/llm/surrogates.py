@@ -5,7 +5,7 @@ becomes another address, a phone number keeps its country code and punctuation,
 number stays valid by its check digit, a person keeps title, gender and script. One
 entity has one surrogate throughout the corpus, so mentions stay linked. Surrogates that
 two entities would share, or that are somebody's real data in the corpus, are drawn
-again until all differ.
+again until all differ. Names and numbers grow with the draws, so none runs out.
 
 Everything runs as DataFrame expressions. A text is cut at its entities, and the pieces
 between are put together again with the surrogates; texts without entities pass through.
@@ -32,6 +32,7 @@ SYLLABLES = {
     "latin": ["bar", "den", "fel", "gor", "hal", "ker", "lin", "mor", "nev", "pol", "ran", "sel", "tam", "vor", "wil", "zan"],
     "cyrillic": ["бар", "ден", "фел", "гор", "хал", "кер", "лин", "мор", "нев", "пол", "ран", "сел", "там", "вор", "вил", "зан"],
 }
+GROW_AFTER = 3
 _TITLE = "|".join(title.replace(".", r"\.") for titles in TITLES.values() for title in titles)
 PATTERNS = {
     "email": r"[\p{L}0-9._%+-]{1,64}@[\p{L}0-9-]{1,63}(?:\.[\p{L}0-9-]{1,63}){1,8}",
@@ -68,17 +69,20 @@ def _pick(choices: list[str], noise: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), _number(noise, at, len(choices)) + 1)
 
 
-def _same_form(entity: Column, stream: Column, keep: Column | int = 0) -> Column:
+def _same_form(entity: Column, stream: Column, keep: Column | int = 0, marks: str = "") -> Column:
     """Other digits and letters in the places of the entity's own, after the first ``keep`` characters.
 
     Digits stay digits, letters keep their case and a to f their range, as in hexadecimal
-    numbers; punctuation and letters of other scripts stay.
+    numbers. The punctuation in ``marks`` becomes letters; other punctuation and letters of
+    other scripts stay.
     """
     keep = F.lit(keep) if isinstance(keep, int) else keep
 
     def other(char: Column, i: Column) -> Column:
         drawn = F.conv(F.substring(stream, (F.pmod(i * 3, F.lit(250)) + 1).cast("int"), F.lit(4)), 16, 10).cast("int")
         letter = lambda first: F.char(drawn % 26 + first)
+        if marks:
+            char = F.when((i >= keep) & F.lit(marks).contains(char) & (char != ""), "z").otherwise(char)
         return (
             F.when(i < keep, char)
             .when(char.rlike("[0-9]"), (drawn % 10).cast("string"))
@@ -107,16 +111,19 @@ def with_surrogates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     drawn = entities.withColumn("noise", _noise(F.col("entity"), key, F.lit(attempt))).withColumn("stream", F.concat(noise, *more))
     digits = _same_form(F.regexp_replace("entity", "[^0-9]", ""), F.col("stream"), 1)
     drawn = drawn.withColumn("digits", F.when(F.col("kind") == "card", F.substring(digits, 1, 15)))
-    new = _surrogate(F.col("entity"), F.col("kind"), noise, F.col("stream"), F.col("digits"))
+    new = _surrogate(F.col("entity"), F.col("kind"), noise, F.col("stream"), F.col("digits"), attempt)
     return drawn.withColumn("surrogate", new).select("entity", "kind", "surrogate")
 
 
-def _surrogate(entity: Column, kind: Column, noise: Column, stream: Column, digits: Column) -> Column:
+def _surrogate(entity: Column, kind: Column, noise: Column, stream: Column, digits: Column, attempt: int) -> Column:
+    # The first draws keep the length of numbers; later ones add digits, as short forms have few numbers.
+    grown = lambda number: F.concat(number, F.lit("0" * (attempt // GROW_AFTER)))
     cyrillic = entity.rlike(r"\p{IsCyrillic}")
     alphabet = lambda latin, other: F.when(cyrillic, other).otherwise(latin)
     title = F.regexp_extract(entity, rf"^({_TITLE})", 1)
     first = {g: alphabet(_pick(NAMES[f"{g}_latin"], noise, 1), _pick(NAMES[f"{g}_cyrillic"], noise, 1)) for g in ("f", "m")}
-    family = [alphabet(_pick(SYLLABLES["latin"], noise, at), _pick(SYLLABLES["cyrillic"], noise, at)) for at in (7, 13, 19, 25)]
+    places = range(7, 31 + 6 * min(attempt, 36), 6)
+    family = [alphabet(_pick(SYLLABLES["latin"], stream, at), _pick(SYLLABLES["cyrillic"], stream, at)) for at in places]
     family = F.initcap(F.concat(*family))
     forename = F.when(title.isin(TITLES["f"]), first["f"]).otherwise(first["m"])
     two_names = F.size(F.split(entity, "[ -]")) > 2
@@ -127,6 +134,8 @@ def _surrogate(entity: Column, kind: Column, noise: Column, stream: Column, digi
     )
     # Addresses of the reserved block 240.0.0.0/4 belong to nobody.
     ip = F.concat_ws(".", (_number(noise, 19, 16) + 240).cast("string"), *[_number(noise, at, 256).cast("string") for at in (1, 7, 13)])
+    if attempt >= GROW_AFTER:  # nor do those of 2001:db8::/32, of which there are far more
+        ip = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(noise, at, 4) for at in range(1, 25, 4)])
     card = F.concat(digits, _check_digit(digits))
     spaced = F.regexp_extract(entity, "([ -])", 1)
     card = F.concat_ws("", *[x for at in (1, 5, 9, 13) for x in ([spaced] if at > 1 else []) + [F.substring(card, at, 4)]])
@@ -137,10 +146,10 @@ def _surrogate(entity: Column, kind: Column, noise: Column, stream: Column, digi
         .when(kind == "person", person)
         .when(kind == "ip", ip)
         .when(kind == "card", card)
-        .when(kind == "phone", _same_form(entity, stream, country))
-        .when(kind == "secret", _same_form(entity, stream, label))
+        .when(kind == "phone", _same_form(grown(entity), stream, country))
+        .when(kind == "secret", F.concat(_same_form(grown(F.regexp_replace(entity, '"$', "")), stream, label, "_-+/"), F.regexp_extract(entity, '("?)$', 1)))
         .when(kind == "iban", _same_form(entity, stream, 2))
-        .otherwise(_same_form(entity, stream))
+        .otherwise(_same_form(grown(entity), stream))
     )
 
 

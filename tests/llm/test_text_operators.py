@@ -20,7 +20,7 @@ from docstream.llm.mixture import leaf_budgets, mix_sources
 from docstream.llm.packing import pack_documents, plan_bins
 from docstream.llm.repeated_passages import without_repeated_passages
 from docstream.llm.similar_documents import with_similar_groups
-from docstream.llm.surrogates import replace_entities
+from docstream.llm.surrogates import replace_entities, with_surrogates
 from docstream.llm.token_counts import TextEncoder, with_token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -150,6 +150,21 @@ def test_surrogates_keep_form_coreference_and_other_text(spark):
     assert [found[i]["text"] for i in (2, 3, 4)] == texts[2:] and [found[i]["n"] for i in range(5)] == [3, 3, 0, 0, 0]
 
 
+def test_surrogates_never_run_out(spark):
+    # Made-up secrets without letters or digits, and more short numbers than there are of their length.
+    texts = ["Password: ________", 'token="--------"', *[f"+1{i:04}" for i in range(10_000)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["text"] for r in replace_entities(docs, "key").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"Password: \w{8}", found[0]) and re.fullmatch(r'token="\w{8}"', found[1])
+    assert len(set(found)) == len(texts) and not set(found) & set(texts)
+
+
+def test_surrogate_names_grow_with_the_draws(spark):
+    people = spark.createDataFrame([("Mr. Poe", "person")], "entity string, kind string")
+    first, later = (with_surrogates(people, "key", attempt).first()["surrogate"] for attempt in (0, 2))
+    assert len(later) == len(first) + 6
+
+
 def test_fingerprints_locate_edits(docs):
     old = "First line. Second one.\nThird line.\n\nA new section. Its end."
     new = old.replace("Third", "Other")
