@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docstream.llm.language import UNDETERMINED, identify_languages
+from docstream.llm.language import decide_languages, identify_languages
 from docstream.llm.packing import pack_documents
 from docstream.llm.queries import SEQUENCE_TOKENS, SURROGATE_KEY, mixed, word_vocabulary
 from docstream.llm.similar_documents import with_similar_groups
@@ -23,10 +23,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without any language, null and empty ones included, and name the language of unlabelled ones."""
-    labelled = identify_languages(docs, docs)
-    lang = F.coalesce("lang", "lang_pred").alias("lang")
-    return labelled.where(F.col("lang_pred") != UNDETERMINED).select(*[lang if c == "lang" else c for c in COLUMNS])
+    """Drop texts without a recognisable language, null and empty ones included; name missing languages and correct wrong ones."""
+    return decide_languages(identify_languages(docs, docs)).select(*COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,6 +24,12 @@ HIDDEN = 8
 WINDOW_CHARS = 96
 WINDOWS_PER_TEXT = 4
 UNDETERMINED = "und"
+# Below this number of letters the network's word counts for nothing.
+LETTERS_TO_JUDGE = 20
+# Set on 6,010 labelled documents that were held out from training. Only 1 of them has another label
+# than predicted and both measures below MAJORITY; about 1 in 100 falls below TRUSTED; none has another
+# label and both measures from SURE on.
+MAJORITY, TRUSTED, SURE = 0.5, 0.6, 0.9
 
 
 @dataclass
@@ -212,3 +218,18 @@ def identify_languages(
     has_letter: Column = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text).alias("_text"), has_letter.alias("_letters"))
     return rows.mapInArrow(identify, ", ".join([*fields, "lang_pred string", "score double", "agreement double"]))
+
+
+def decide_languages(identified: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Keep the documents whose language is known, and set ``lang`` to it.
+
+    ``identified`` comes from ``identify_languages``. An unlabelled document needs a trusted
+    prediction. A labelled one goes only if the network predicts another language and finds
+    no majority for any; where it is sure of another language, that replaces the label.
+    """
+    judged = F.col(text).rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{LETTERS_TO_JUDGE}}}")
+    low, high = F.least("score", "agreement"), F.greatest("score", "agreement")
+    other = judged & (F.col("lang_pred") != F.col(lang))
+    known = F.when(F.col(lang).isNull(), judged & (low >= TRUSTED)).otherwise(~(other & (high < MAJORITY)))
+    decided = F.when(F.col(lang).isNull() | (other & (low >= SURE)), F.col("lang_pred")).otherwise(F.col(lang))
+    return identified.where((F.col("lang_pred") != UNDETERMINED) & known).withColumn(lang, decided)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docstream.llm.fingerprints import changed_branches, fingerprint, likeness, with_fingerprints
-from docstream.llm.language import identify_languages
+from docstream.llm.language import decide_languages, identify_languages
 from docstream.llm.mixture import leaf_budgets, mix_sources
 from docstream.llm.packing import pack_documents, plan_bins
 from docstream.llm.repeated_passages import without_repeated_passages
@@ -135,6 +135,19 @@ def test_languages_of_held_out_texts(spark):
     assert all((found[i]["lang_pred"], found[i]["score"]) == ("und", 0) for i in (900, 901, 902))
 
 
+def test_languages_are_decided_by_the_networks_measures(spark):
+    # Made-up predictions: label, prediction, score, agreement, and the language expected (None: dropped).
+    words = "some words of a longer text"
+    cases = [
+        (words, "a", "a", 0.4, 0.4, "a"), (words, "a", "b", 0.4, 0.4, None), (words, "a", "b", 0.7, 0.7, "a"), (words, "a", "b", 0.95, 0.97, "b"),
+        (words, None, "b", 0.7, 0.7, "b"), (words, None, "b", 0.7, 0.5, None), ("12 x !?", None, "b", 0.99, 1.0, None), ("12 x !?", "a", "b", 0.99, 1.0, "a"),
+        ("12 !?", "a", "und", 0.0, 0.0, None),
+    ]
+    docs = spark.createDataFrame([(i, *case[:5]) for i, case in enumerate(cases)], "doc_id int, text string, lang string, lang_pred string, score double, agreement double")
+    found = {r["doc_id"]: r["lang"] for r in decide_languages(docs).collect()}
+    assert found == {i: case[5] for i, case in enumerate(cases) if case[5]}
+
+
 def test_surrogates_keep_form_coreference_and_other_text(spark):
     # Made-up personal data.
     texts = ["Mail jo@ex.org or +1 (555) 555-0100, card 4111 1111 1111 1111.", "jo@ex.org wrote to Frau Meier and Mr. Ian Poe", "Nothing here.", "", None]
