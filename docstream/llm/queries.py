@@ -16,12 +16,13 @@ from docstream.llm.similar_documents import with_similar_groups
 from docstream.llm.surrogates import replace_entities
 from docstream.llm.token_counts import with_token_counts
 from docstream.llm.url_filters import Rule, judge_urls
+from docstream.session import new_work_dir
 from docstream.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 # Whoever publishes a corpus passes a secret key to replace_entities; the queries' results are for inspection.
 SURROGATE_KEY = "inspection"
-LONG_FORM_WORDS = 400
+LONG_FORM_TOKENS = 920  # about 400 words
 # Shares of the languages within each domain; domains and sources without a weight count by their supply.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 MIXTURE_WEIGHTS = {(domain, lang): weight for domain in ("long", "short") for lang, weight in LANGUAGE_WEIGHTS.items()}
@@ -84,14 +85,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeated_passages(docs, keep=["doc_id"], with_text=False)
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """A mixture of documents by length, language and source; sizes are counted in words."""
-    n_words = F.size(F.split(F.trim("text"), r"\s+"))
-    form = F.when(n_words >= LONG_FORM_WORDS, "long").otherwise("short")
-    docs = docs.withColumns({"domain": form, "n_words": n_words})
-    return mix_sources(docs, ["domain", "lang", "source"], MIXTURE_WEIGHTS, "n_words")
+def mixed(docs: DataFrame, keep_text: bool = True) -> DataFrame:
+    """A mixture of documents by length, language and source; sizes are counted in tokens."""
+    # Mixing reads its documents twice, so they are counted once and written. The hash tells texts apart without them.
+    path = new_work_dir(docs.sparkSession, "token-counts")
+    with_token_counts(docs.withColumn("text_hash", F.xxhash64("text")), word_vocabulary(), keep_text=keep_text).write.parquet(path)
+    form = F.when(F.col("n_tokens") >= LONG_FORM_TOKENS, "long").otherwise("short")
+    docs = docs.sparkSession.read.parquet(path).withColumn("domain", form)
+    return mix_sources(docs, ["domain", "lang", "source"], MIXTURE_WEIGHTS, "n_tokens").drop("text_hash")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of the training mixture, one row for each use."""
-    return mixed(read_table(spark, folder, "documents")).drop("text")
+    return mixed(read_table(spark, folder, "documents"), keep_text=False)

@@ -18,6 +18,7 @@ from docstream.llm.fingerprints import changed_branches, fingerprint, likeness,
 from docstream.llm.language import decide_languages, identify_languages
 from docstream.llm.mixture import leaf_budgets, mix_sources
 from docstream.llm.packing import pack_documents, plan_bins
+from docstream.llm.queries import mixed
 from docstream.llm.repeated_passages import without_repeated_passages
 from docstream.llm.similar_documents import with_similar_groups
 from docstream.llm.surrogates import replace_entities, with_surrogates
@@ -204,6 +205,16 @@ def test_a_mixture_repeats_and_cuts_leaves_to_their_budgets(spark):
     assert mixed.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
 
 
+def test_the_mixture_counts_tokens(spark, vocabulary):
+    # Made-up texts; the last one has no blanks.
+    texts = ["some words", "Donaudampfschifffahrt, ahoy!", None, "ab1" * 3000]
+    docs = spark.createDataFrame([(i, text, "en", "s") for i, text in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    sizes = {r["doc_id"]: r["n_tokens"] for r in with_token_counts(docs, vocabulary).collect()}
+    found = mixed(docs).collect()
+    assert found and all(r["n_tokens"] == sizes[r["doc_id"]] for r in found)
+    assert {r["domain"] for r in found if r["doc_id"] == 3} == {"long"}
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, vocabulary, texts):
     docs = spark.createDataFrame([(i, text, "s") for i, text in enumerate(texts)], SCHEMA)
