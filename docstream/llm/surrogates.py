@@ -3,8 +3,10 @@
 Every detected entity gets a replacement derived from a secret key: an e-mail address
 becomes another address, a phone number keeps its country code and punctuation, a card
 number stays valid by its check digit, a person keeps title, gender and script. One
-entity has one surrogate throughout the corpus, so mentions stay linked. Surrogates that
-two entities would share, or that are somebody's real data in the corpus, are drawn
+entity has one surrogate throughout the corpus, however it is written, so mentions stay
+linked: numbers go by their digits, addresses by their lower-case form, people by first
+and family name. Names found with a title are also replaced where the same text has them
+without one. Surrogates that two entities would share, or that are somebody's real data in the corpus, are drawn
 again until all differ. Names and numbers grow with the draws, so none runs out.
 
 Everything runs as DataFrame expressions. A text is cut at its entities, and the pieces
@@ -34,6 +36,10 @@ SYLLABLES = {
 }
 GROW_AFTER = 3
 _TITLE = "|".join(title.replace(".", r"\.") for titles in TITLES.values() for title in titles)
+_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
+_LABEL = r"^(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?\"?"
+# Country codes, none of which begins another.
+_COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 PATTERNS = {
     "email": r"[\p{L}0-9._%+-]{1,64}@[\p{L}0-9-]{1,63}(?:\.[\p{L}0-9-]{1,63}){1,8}",
     "secret": r"(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?\"?[A-Za-z0-9_/+-]{8,200}\"?|AKIA[A-Z0-9]{16}|(?:ghp_|sk-)[A-Za-z0-9]{20,200}",
@@ -42,23 +48,51 @@ PATTERNS = {
     "card": r"\b[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3}\b",
     "national_id": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
     "ip": r"\b(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\b",
-    "person": rf"(?<!\p{{L}})(?:{_TITLE}) \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
+    "person": rf"(?<!\p{{L}})(?:{_TITLE}) {_NAME}(?: {_NAME})?",
 }
 # The kinds in the order in which they are looked for at each place of a text.
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
 
 def entity_kind(entity: Column) -> Column:
-    """Which of ``PATTERNS`` found this entity."""
-    kinds = F.when(F.lit(False), F.lit(""))
+    """Which of ``PATTERNS`` found this entity; names without a title are persons."""
+    kinds = F.when(entity.rlike(f"^{_NAME}$"), F.lit("person"))
     for kind, pattern in PATTERNS.items():
         kinds = kinds.when(entity.rlike(f"^(?:{pattern})$"), F.lit(kind))
     return F.coalesce(kinds, F.lit("secret"))
 
 
-def _noise(entity: Column, key: str, attempt: Column) -> Column:
+def _identities(entity: Column, kind: Column, role: Column) -> Column:
+    """What an entity is apart from its format, as structs of ``kind`` and ``id``: two for a first and a family name.
+
+    ``role`` says what a name without a title is: "family", or "f" or "m" for a woman's or man's first name.
+    """
+    digits = F.regexp_replace(entity, "[^0-9]", "")
+    one = (
+        F.when(kind == "email", F.lower(entity))
+        # Numbers without a country code are North American.
+        .when(kind == "phone", F.when(entity.startswith("+"), digits).otherwise(F.concat(F.lit("1"), digits)))
+        .when(kind.isin("card", "national_id"), digits)
+        .when(kind == "iban", F.replace(entity, F.lit(" "), F.lit("")))
+        .when(kind == "secret", F.regexp_replace(F.regexp_replace(entity, _LABEL, ""), '"$', ""))
+        .otherwise(entity)
+    )
+    part = lambda kind, id_: F.struct(kind.alias("kind"), id_.alias("id"))
+    title = F.regexp_extract(entity, rf"^({_TITLE}) ", 1)
+    names = F.split(F.lower(F.regexp_replace(entity, rf"^(?:{_TITLE}) ", "")), " ")
+    sex = F.when(title.isin(TITLES["f"]), "f").otherwise("m")
+    family = part(F.lit("family"), F.element_at(names, -1))
+    person = (
+        F.when(role != "", F.array(part(role, names[0])))
+        .when(F.size(names) > 1, F.array(part(sex, names[0]), family))
+        .otherwise(F.array(family))
+    )
+    return F.when(kind == "person", person).otherwise(F.array(part(kind, one)))
+
+
+def _noise(kind: Column, id_: Column, key: str, attempt: Column) -> Column:
     """64 hexadecimal digits that only the key's holder can derive."""
-    return F.sha2(F.concat_ws("\x00", F.lit(key), F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), entity), 256)), 256)
+    return F.sha2(F.concat_ws("\x00", F.lit(key), F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), kind, id_), 256)), 256)
 
 
 def _number(noise: Column, at: int, below: int) -> Column:
@@ -69,30 +103,26 @@ def _pick(choices: list[str], noise: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), _number(noise, at, len(choices)) + 1)
 
 
-def _same_form(entity: Column, stream: Column, keep: Column | int = 0, marks: str = "") -> Column:
-    """Other digits and letters in the places of the entity's own, after the first ``keep`` characters.
+def _same_form(text: Column, stream: Column, keep: Column | int = 0) -> Column:
+    """Other digits and letters in the places of the text's own, after the first ``keep`` characters.
 
     Digits stay digits, letters keep their case and a to f their range, as in hexadecimal
-    numbers. The punctuation in ``marks`` becomes letters; other punctuation and letters of
-    other scripts stay.
+    numbers; punctuation becomes letters.
     """
     keep = F.lit(keep) if isinstance(keep, int) else keep
 
     def other(char: Column, i: Column) -> Column:
         drawn = F.conv(F.substring(stream, (F.pmod(i * 3, F.lit(250)) + 1).cast("int"), F.lit(4)), 16, 10).cast("int")
         letter = lambda first: F.char(drawn % 26 + first)
-        if marks:
-            char = F.when((i >= keep) & F.lit(marks).contains(char) & (char != ""), "z").otherwise(char)
         return (
-            F.when(i < keep, char)
+            F.when((i < keep) | (char == ""), char)
             .when(char.rlike("[0-9]"), (drawn % 10).cast("string"))
             .when(char.rlike("[a-f]"), F.char(drawn % 6 + 97))
-            .when(char.rlike("[a-z]"), letter(97))
             .when(char.rlike("[A-Z]"), letter(65))
-            .otherwise(char)
+            .otherwise(letter(97))
         )
 
-    return F.array_join(F.transform(F.split(entity, ""), other), "")
+    return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
 def _check_digit(digits: Column) -> Column:
@@ -104,30 +134,24 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - F.aggregate(F.sequence(F.lit(1), F.lit(15)), F.lit(0), add) % 10) % 10).cast("string")
 
 
-def with_surrogates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
-    """Add each entity's ``surrogate`` at a given attempt to ``entity`` and ``kind``."""
+def with_surrogates(identities: DataFrame, key: str, attempt: int) -> DataFrame:
+    """Add each identity's ``surrogate`` at a given attempt to ``kind`` and ``id``."""
     noise, more = F.col("noise"), [F.sha2(F.concat(F.col("noise"), F.lit(sign)), 256) for sign in "+-*"]
     # Columns of their own, so that no hash is computed anew for every character.
-    drawn = entities.withColumn("noise", _noise(F.col("entity"), key, F.lit(attempt))).withColumn("stream", F.concat(noise, *more))
-    digits = _same_form(F.regexp_replace("entity", "[^0-9]", ""), F.col("stream"), 1)
-    drawn = drawn.withColumn("digits", F.when(F.col("kind") == "card", F.substring(digits, 1, 15)))
-    new = _surrogate(F.col("entity"), F.col("kind"), noise, F.col("stream"), F.col("digits"), attempt)
-    return drawn.withColumn("surrogate", new).select("entity", "kind", "surrogate")
+    drawn = identities.withColumn("noise", _noise(F.col("kind"), F.col("id"), key, F.lit(attempt))).withColumn("stream", F.concat(noise, *more))
+    drawn = drawn.withColumn("digits", F.when(F.col("kind") == "card", F.substring(_same_form(F.col("id"), F.col("stream"), 1), 1, 15)))
+    new = _surrogate(F.col("id"), F.col("kind"), noise, F.col("stream"), F.col("digits"), attempt)
+    return drawn.withColumn("surrogate", new).select("kind", "id", "surrogate")
 
 
-def _surrogate(entity: Column, kind: Column, noise: Column, stream: Column, digits: Column, attempt: int) -> Column:
+def _surrogate(id_: Column, kind: Column, noise: Column, stream: Column, digits: Column, attempt: int) -> Column:
     # The first draws keep the length of numbers; later ones add digits, as short forms have few numbers.
-    grown = lambda number: F.concat(number, F.lit("0" * (attempt // GROW_AFTER)))
-    cyrillic = entity.rlike(r"\p{IsCyrillic}")
+    grown = F.concat(id_, F.lit("0" * (attempt // GROW_AFTER)))
+    cyrillic = id_.rlike(r"\p{IsCyrillic}")
     alphabet = lambda latin, other: F.when(cyrillic, other).otherwise(latin)
-    title = F.regexp_extract(entity, rf"^({_TITLE})", 1)
-    first = {g: alphabet(_pick(NAMES[f"{g}_latin"], noise, 1), _pick(NAMES[f"{g}_cyrillic"], noise, 1)) for g in ("f", "m")}
-    places = range(7, 31 + 6 * min(attempt, 36), 6)
-    family = [alphabet(_pick(SYLLABLES["latin"], stream, at), _pick(SYLLABLES["cyrillic"], stream, at)) for at in places]
-    family = F.initcap(F.concat(*family))
-    forename = F.when(title.isin(TITLES["f"]), first["f"]).otherwise(first["m"])
-    two_names = F.size(F.split(entity, "[ -]")) > 2
-    person = F.concat_ws(" ", title, F.when(two_names, forename), family)
+    syllables = [alphabet(_pick(SYLLABLES["latin"], stream, at), _pick(SYLLABLES["cyrillic"], stream, at)) for at in range(7, 31 + 6 * min(attempt, 36), 6)]
+    first = {sex: alphabet(_pick(NAMES[f"{sex}_latin"], noise, 1), _pick(NAMES[f"{sex}_cyrillic"], noise, 1)) for sex in ("f", "m")}
+    first = {sex: F.lower(F.concat(name, *syllables[4:])) for sex, name in first.items()}
     email = F.concat(
         F.lower(F.when(cyrillic, F.lit("user")).otherwise(_pick(NAMES["f_latin"] + NAMES["m_latin"], noise, 1))),
         F.lit("."), F.substring(noise, 8, 12), F.lit("@mail.invalid"),
@@ -136,48 +160,82 @@ def _surrogate(entity: Column, kind: Column, noise: Column, stream: Column, digi
     ip = F.concat_ws(".", (_number(noise, 19, 16) + 240).cast("string"), *[_number(noise, at, 256).cast("string") for at in (1, 7, 13)])
     if attempt >= GROW_AFTER:  # nor do those of 2001:db8::/32, of which there are far more
         ip = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(noise, at, 4) for at in range(1, 25, 4)])
-    card = F.concat(digits, _check_digit(digits))
-    spaced = F.regexp_extract(entity, "([ -])", 1)
-    card = F.concat_ws("", *[x for at in (1, 5, 9, 13) for x in ([spaced] if at > 1 else []) + [F.substring(card, at, 4)]])
-    country = F.length(F.regexp_extract(entity, r"^(\+[0-9]{1,3}(?=[ .(-])|\+[0-9])", 1))
-    label = F.length(F.regexp_extract(entity, r"^((?i:password|passwd|secret|token|api_?key)\s?[=:]\s?\"?|AKIA|ghp_|sk-)", 1))
+    length = lambda pattern: F.length(F.regexp_extract(id_, pattern, 0))
     return (
         F.when(kind == "email", email)
-        .when(kind == "person", person)
+        .when(kind == "family", F.concat(*syllables))
+        .when(kind == "f", first["f"])
+        .when(kind == "m", first["m"])
         .when(kind == "ip", ip)
-        .when(kind == "card", card)
-        .when(kind == "phone", _same_form(grown(entity), stream, country))
-        .when(kind == "secret", F.concat(_same_form(grown(F.regexp_replace(entity, '"$', "")), stream, label, "_-+/"), F.regexp_extract(entity, '("?)$', 1)))
-        .when(kind == "iban", _same_form(entity, stream, 2))
-        .otherwise(_same_form(grown(entity), stream))
+        .when(kind == "card", F.concat(digits, _check_digit(digits)))
+        .when(kind == "phone", _same_form(grown, stream, length(_COUNTRY)))
+        .when(kind == "secret", _same_form(grown, stream, length("^(?:AKIA|ghp_|sk-)")))
+        .when(kind == "iban", _same_form(id_, stream, 2))
+        .otherwise(_same_form(grown, stream))
+    )
+
+
+def _in_format(entity: Column, kind: Column, new: Column, first: Column) -> Column:
+    """An identity's surrogate ``new``, and a person's ``first`` name, written as the entity is."""
+    new_digits = F.when((kind == "phone") & ~entity.startswith("+"), F.substring(new, 2, 1000)).otherwise(new)
+    # Each character but punctuation takes the surrogate's next one; what is left over follows.
+    count = lambda text: F.length(F.regexp_replace(text, "[^0-9A-Z]", ""))
+    place = lambda char, i: F.when(char.rlike("[0-9A-Z]"), F.substring(new_digits, count(F.substring(entity, F.lit(1), i + 1)), F.lit(1))).otherwise(char)
+    placed = F.concat(F.array_join(F.transform(F.split(entity, ""), place), ""), F.substring(new_digits, count(entity) + 1, F.lit(1000)))
+    title = F.regexp_extract(entity, rf"^({_TITLE}) ", 1)
+    return (
+        F.when(kind == "email", F.when(entity.rlike(r"\p{Lu}") & (entity == F.upper(entity)), F.upper(new)).otherwise(new))
+        .when(kind == "person", F.concat_ws(" ", F.when(title != "", title), F.initcap(first), F.initcap(new)))
+        .when(kind == "secret", F.concat(F.regexp_extract(entity, _LABEL, 0), new, F.regexp_extract(entity, '("?)$', 1)))
+        .when(kind == "ip", new)
+        .otherwise(placed)
     )
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entity``, ``kind`` and a ``surrogate`` for each distinct ``entity``, all different.
+    """``entity``, ``role`` and a ``surrogate`` for each distinct pair of the first two.
 
-    A surrogate that several entities drew stays with the first of them; the others, and
-    those that drew another entity of the corpus, draw again until none is left over.
+    Surrogates belong to identities and are all different. One that several identities
+    drew stays with the first of them; the others, and those that drew another identity of
+    the corpus, draw again until none is left over.
     """
     spark = entities.sparkSession
     path = new_work_dir(spark, "surrogates")
-    open_ = entities.select("entity").distinct().withColumn("kind", entity_kind(F.col("entity")))
-    open_.write.parquet(f"{path}/entities")
-    every = spark.read.parquet(f"{path}/entities")
+    entity, kind = F.col("entity"), F.col("_kind")
+    parts = entities.select("entity", "role").distinct().withColumn("_kind", entity_kind(entity))
+    parts.select("*", F.explode(_identities(entity, kind, F.col("role"))).alias("_part")).select("entity", "role", "_kind", "_part.*").write.parquet(f"{path}/entities")
+    parts = spark.read.parquet(f"{path}/entities")
+    parts.select("kind", "id").distinct().write.parquet(f"{path}/identities")
+    every = spark.read.parquet(f"{path}/identities")
     open_, done, attempt = every, [], 0
     while True:
-        drawn = with_surrogates(open_, key, attempt)
-        drawn.write.parquet(f"{path}/drawn-{attempt}")
+        with_surrogates(open_, key, attempt).write.parquet(f"{path}/drawn-{attempt}")
         drawn = spark.read.parquet(f"{path}/drawn-{attempt}")
-        taken = [every.select(F.col("entity").alias("surrogate")), *[table.select("surrogate") for table in done]]
-        free = drawn.join(reduce(DataFrame.union, taken), "surrogate", "left_anti")
-        winners = free.groupBy("surrogate").agg(F.min(F.struct("entity", "kind")).alias("_first")).select("_first.*", "surrogate")
+        taken = [every.select("kind", F.col("id").alias("surrogate")), *[table.select("kind", "surrogate") for table in done]]
+        free = drawn.join(reduce(DataFrame.union, taken), ["kind", "surrogate"], "left_anti")
+        winners = free.groupBy("kind", "surrogate").agg(F.min("id").alias("id"))
         winners.write.parquet(f"{path}/done-{attempt}")
         done.append(spark.read.parquet(f"{path}/done-{attempt}"))
-        open_ = drawn.join(done[-1], "entity", "left_anti").select("entity", "kind")
+        open_ = drawn.join(done[-1], ["kind", "id"], "left_anti").select("kind", "id")
         if open_.isEmpty():
-            return reduce(DataFrame.unionByName, done)
+            break
         attempt += 1
+    is_first = F.col("kind").isin("f", "m")
+    new = [F.max(F.when(is_first if first else ~is_first, F.col("surrogate"))) for first in (False, True)]
+    both = parts.join(reduce(DataFrame.unionByName, done), ["kind", "id"]).groupBy("entity", "role", "_kind").agg(new[0].alias("_new"), new[1].alias("_first"))
+    return both.select("entity", "role", _in_format(entity, kind, F.col("_new"), F.col("_first")).alias("surrogate"))
+
+
+def _titled_names(found: Column) -> tuple[Column, Column, Column]:
+    """The family names, women's and men's first names of the entities that are persons with a title."""
+    def names(titles: list[str], first: bool) -> Column:
+        title = "|".join(title.replace(".", r"\.") for title in titles)
+        pattern = rf"^(?:{title}) {_NAME}{' ' + _NAME if first else ''}"
+        people = F.filter(found, lambda entity: entity.rlike(pattern))
+        bare = F.transform(people, lambda entity: F.split(F.regexp_replace(entity, rf"^(?:{title}) ", ""), " "))
+        return F.array_distinct(F.transform(bare, lambda words: words[0] if first else F.element_at(words, -1)))
+
+    return names(TITLES["f"] + TITLES["m"], False), names(TITLES["f"], True), names(TITLES["m"], True)
 
 
 def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
@@ -192,13 +250,29 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str |
     # Rows are told apart by their text, which is all that decides the outcome.
     row = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.col(text), F.lit(1)).alias("b"))
     path = new_work_dir(spark, "entities")
-    mentions = docs.select(row.alias("_row"), found.alias("_found")).where(F.size("_found") > 0)
-    mentions.write.parquet(path)
-    mentions = spark.read.parquet(path).distinct().select("_row", F.posexplode("_found").alias("_at", "entity"))
-    pairs = mentions.join(assign_surrogates(mentions.select("entity"), key), "entity")
+    mentions = docs.select(row.alias("_row"), F.col(text).alias("_text"), found.alias("_found")).where(F.size("_found") > 0)
+    family, women, men = _titled_names(F.col("_found"))
+    mentions = mentions.withColumns({"_family": family, "_women": women, "_men": men})
+    # Longer names first, as one may begin another.
+    names = F.array_join(F.sort_array(F.array_distinct(F.concat("_family", "_women", "_men")), asc=False), "|")
+    names = F.when(F.size("_family") > 0, F.concat(F.lit(r"|(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))).otherwise("")
+    again = F.regexp_extract_all(F.col("_text"), F.concat(F.lit(f"({ENTITY}"), F.col("_names"), F.lit(")")), F.lit(1))
+    role = lambda entity: (
+        F.when(~entity.rlike(f"^{_NAME}$"), "")
+        .when(F.array_contains("_family", entity), "family")
+        .when(F.array_contains("_women", entity), "f")
+        .otherwise("m")
+    )
+    roles = F.transform(F.col("_found"), lambda entity: F.struct(entity.alias("entity"), F.when(F.col("_names") == "", "").otherwise(role(entity)).alias("role")))
+    mentions = mentions.withColumn("_names", names).withColumn("_found", F.when(F.col("_names") == "", F.col("_found")).otherwise(again))
+    mentions.select("_row", "_names", roles.alias("_found")).write.parquet(path)
+    mentions = spark.read.parquet(path).distinct().select("_row", "_names", F.posexplode("_found").alias("_at", "_one"))
+    # A text's names go with its first entity alone.
+    mentions = mentions.select("_row", "_at", "_one.*", F.when(F.col("_at") == 0, F.col("_names")).alias("_names"))
+    pairs = mentions.join(assign_surrogates(mentions, key), ["entity", "role"])
     ordered = F.array_sort(F.collect_list(F.struct("_at", "surrogate")))
-    changes = pairs.groupBy("_row").agg(F.transform(ordered, lambda pair: pair["surrogate"]).alias("_new"))
-    pieces = F.split(F.col(text), ENTITY, -1)
+    changes = pairs.groupBy("_row").agg(F.transform(ordered, lambda pair: pair["surrogate"]).alias("_new"), F.max("_names").alias("_names"))
+    pieces = F.split(F.col(text), F.concat(F.lit(ENTITY), F.col("_names")), -1)
     woven = F.zip_with(pieces, F.col("_new"), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
     changed = F.when(F.col("_new").isNull(), F.col(text)).otherwise(F.array_join(woven, ""))
     joined = docs.withColumn("_row", row).join(changes, "_row", "left")

@@ -164,6 +164,24 @@ def test_surrogates_keep_form_coreference_and_other_text(spark):
     assert [found[i]["text"] for i in (2, 3, 4)] == texts[2:] and [found[i]["n"] for i in range(5)] == [3, 3, 0, 0, 0]
 
 
+def test_an_entity_keeps_its_surrogate_in_every_format(spark):
+    # Made-up personal data.
+    texts = [
+        "Mr. Ian Poe met Mr. Poe. Then Ian Poe left; Poetry stayed.", "Frau Poe", "Ian Poe",
+        "+1 555 555 0100, +1-555-555-0100, (555) 555-0100", "Jo@Ex.org jo@ex.org JO@EX.ORG", "token=abcd1234 password: abcd1234",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["text"] for r in replace_entities(docs, "key").orderBy("doc_id").collect()]
+    first, family = re.match(r"Mr\. (\w+) (\w+) met", found[0]).groups()
+    assert found[0] == f"Mr. {first} {family} met Mr. {family}. Then {first} {family} left; Poetry stayed." and not {first, family} & {"Ian", "Poe"}
+    assert found[1:3] == [f"Frau {family}", "Ian Poe"]
+    a, b, c = found[3].split(", ")
+    assert a != texts[3][:15] and re.fullmatch(r"\+1 \d{3} \d{3} \d{4}", a) and b == a.replace(" ", "-") and c == f"({a[3:6]}) {a[7:10]}-{a[11:]}"
+    a, b, c = found[4].split(" ")
+    assert a == b == c.lower() and c.isupper()
+    assert re.fullmatch(r"token=(\w{8}) password: \1", found[5]) and "abcd1234" not in found[5]
+
+
 def test_surrogates_never_run_out(spark):
     # Made-up secrets without letters or digits, and more short numbers than there are of their length.
     texts = ["Password: ________", 'token="--------"', *[f"+1{i:04}" for i in range(10_000)]]
@@ -174,7 +192,7 @@ def test_surrogates_never_run_out(spark):
 
 
 def test_surrogate_names_grow_with_the_draws(spark):
-    people = spark.createDataFrame([("Mr. Poe", "person")], "entity string, kind string")
+    people = spark.createDataFrame([("family", "poe")], "kind string, id string")
     first, later = (with_surrogates(people, "key", attempt).first()["surrogate"] for attempt in (0, 2))
     assert len(later) == len(first) + 6
 
