@@ -40,12 +40,14 @@ _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
 _LABEL = r"^(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?\"?"
 # Country codes, none of which begins another.
 _COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+_CARD = r"[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3}\b"
 PATTERNS = {
     "email": r"[\p{L}0-9._%+-]{1,64}@[\p{L}0-9-]{1,63}(?:\.[\p{L}0-9-]{1,63}){1,8}",
     "secret": r"(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?\"?[A-Za-z0-9_/+-]{8,200}\"?|AKIA[A-Z0-9]{16}|(?:ghp_|sk-)[A-Za-z0-9]{20,200}",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}\b",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}\b|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b|\b[0-9]{3}-[0-9]{3}-[0-9]{4}\b",
-    "card": r"\b[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3}\b",
+    # With the groups of digits that follow, as a card may begin at any of them.
+    "card": rf"\b{_CARD}(?:[ -](?:[0-9]{{4}}){{1,4}}\b){{0,60}}",
     "national_id": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
     "ip": r"\b(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\b",
     "person": rf"(?<!\p{{L}})(?:{_TITLE}) {_NAME}(?: {_NAME})?",
@@ -62,9 +64,27 @@ def entity_kind(entity: Column) -> Column:
     return F.coalesce(kinds, F.lit("secret"))
 
 
+def _check_digit(digits: Column) -> Column:
+    """The Luhn digit that makes a 15-digit prefix a valid card number."""
+    def add(total: Column, place: Column) -> Column:
+        digit = F.substring(digits, place, F.lit(1)).cast("int") * F.when(place % 2 == 1, 2).otherwise(1)
+        return total + F.when(digit > 9, digit - 9).otherwise(digit)
+
+    return ((10 - F.aggregate(F.sequence(F.lit(1), F.lit(15)), F.lit(0), add) % 10) % 10).cast("string")
+
+
+def _cards(entity: Column) -> Column:
+    """The digits of the card numbers in groups of digits: those whose check digit is right."""
+    starts = F.filter(F.sequence(F.lit(1), F.length(entity)), lambda i: (i == 1) | F.substring(entity, i - 1, F.lit(1)).isin(" ", "-"))
+    shown = F.transform(starts, lambda i: F.regexp_extract(F.substring(entity, i, F.lit(19)), f"^{_CARD}", 0))
+    digits = F.transform(shown, lambda card: F.regexp_replace(card, "[^0-9]", ""))
+    return F.array_distinct(F.filter(digits, lambda card: (card != "") & (F.substring(card, 16, 1) == _check_digit(F.substring(card, 1, 15)))))
+
+
 def _identities(entity: Column, kind: Column, role: Column) -> Column:
     """What an entity is apart from its format, as structs of ``kind`` and ``id``: two for a first and a family name.
 
+    Other numbers that look like cards have none.
     ``role`` says what a name without a title is: "family", or "f" or "m" for a woman's or man's first name.
     """
     digits = F.regexp_replace(entity, "[^0-9]", "")
@@ -72,7 +92,7 @@ def _identities(entity: Column, kind: Column, role: Column) -> Column:
         F.when(kind == "email", F.lower(entity))
         # Numbers without a country code are North American.
         .when(kind == "phone", F.when(entity.startswith("+"), digits).otherwise(F.concat(F.lit("1"), digits)))
-        .when(kind.isin("card", "national_id"), digits)
+        .when(kind == "national_id", digits)
         .when(kind == "iban", F.replace(entity, F.lit(" "), F.lit("")))
         .when(kind == "secret", F.regexp_replace(F.regexp_replace(entity, _LABEL, ""), '"$', ""))
         .otherwise(entity)
@@ -87,7 +107,8 @@ def _identities(entity: Column, kind: Column, role: Column) -> Column:
         .when(F.size(names) > 1, F.array(part(sex, names[0]), family))
         .otherwise(F.array(family))
     )
-    return F.when(kind == "person", person).otherwise(F.array(part(kind, one)))
+    cards = F.transform(_cards(entity), lambda card: part(F.lit("card"), card))
+    return F.when(kind == "person", person).when(kind == "card", cards).otherwise(F.array(part(kind, one)))
 
 
 def _noise(kind: Column, id_: Column, key: str, attempt: Column) -> Column:
@@ -125,15 +146,6 @@ def _same_form(text: Column, stream: Column, keep: Column | int = 0) -> Column:
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
-def _check_digit(digits: Column) -> Column:
-    """The Luhn digit that makes a 15-digit prefix a valid card number."""
-    def add(total: Column, place: Column) -> Column:
-        digit = F.substring(digits, place, F.lit(1)).cast("int") * F.when(place % 2 == 1, 2).otherwise(1)
-        return total + F.when(digit > 9, digit - 9).otherwise(digit)
-
-    return ((10 - F.aggregate(F.sequence(F.lit(1), F.lit(15)), F.lit(0), add) % 10) % 10).cast("string")
-
-
 def with_surrogates(identities: DataFrame, key: str, attempt: int) -> DataFrame:
     """Add each identity's ``surrogate`` at a given attempt to ``kind`` and ``id``."""
     noise, more = F.col("noise"), [F.sha2(F.concat(F.col("noise"), F.lit(sign)), 256) for sign in "+-*"]
@@ -175,9 +187,10 @@ def _surrogate(id_: Column, kind: Column, noise: Column, stream: Column, digits:
     )
 
 
-def _in_format(entity: Column, kind: Column, new: Column, first: Column) -> Column:
-    """An identity's surrogate ``new``, and a person's ``first`` name, written as the entity is."""
-    new_digits = F.when((kind == "phone") & ~entity.startswith("+"), F.substring(new, 2, 1000)).otherwise(new)
+def _in_format(entity: Column, kind: Column, new: Column, first: Column, cards: Column) -> Column:
+    """An identity's surrogate ``new``, a person's ``first`` name and the ``cards`` replaced, written as the entity is."""
+    digits = F.aggregate(cards, F.regexp_replace(entity, "[^0-9]", ""), lambda text, card: F.replace(text, card["id"], card["surrogate"]))
+    new_digits = F.when(kind == "card", digits).when((kind == "phone") & ~entity.startswith("+"), F.substring(new, 2, 1000)).otherwise(new)
     # Each character but punctuation takes the surrogate's next one; what is left over follows.
     count = lambda text: F.length(F.regexp_replace(text, "[^0-9A-Z]", ""))
     place = lambda char, i: F.when(char.rlike("[0-9A-Z]"), F.substring(new_digits, count(F.substring(entity, F.lit(1), i + 1)), F.lit(1))).otherwise(char)
@@ -193,7 +206,7 @@ def _in_format(entity: Column, kind: Column, new: Column, first: Column) -> Colu
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entity``, ``role`` and a ``surrogate`` for each distinct pair of the first two.
+    """``entity``, ``role`` and a ``surrogate`` for each distinct pair of the first two that is personal.
 
     Surrogates belong to identities and are all different. One that several identities
     drew stays with the first of them; the others, and those that drew another identity of
@@ -222,8 +235,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
     is_first = F.col("kind").isin("f", "m")
     new = [F.max(F.when(is_first if first else ~is_first, F.col("surrogate"))) for first in (False, True)]
-    both = parts.join(reduce(DataFrame.unionByName, done), ["kind", "id"]).groupBy("entity", "role", "_kind").agg(new[0].alias("_new"), new[1].alias("_first"))
-    return both.select("entity", "role", _in_format(entity, kind, F.col("_new"), F.col("_first")).alias("surrogate"))
+    cards = F.sort_array(F.collect_list(F.when(F.col("kind") == "card", F.struct("id", "surrogate"))))
+    both = parts.join(reduce(DataFrame.unionByName, done), ["kind", "id"]).groupBy("entity", "role", "_kind").agg(new[0].alias("_new"), new[1].alias("_first"), cards.alias("_cards"))
+    return both.select("entity", "role", _in_format(entity, kind, F.col("_new"), F.col("_first"), F.col("_cards")).alias("surrogate"))
 
 
 def _titled_names(found: Column) -> tuple[Column, Column, Column]:
@@ -269,14 +283,14 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str |
     mentions = spark.read.parquet(path).distinct().select("_row", "_names", F.posexplode("_found").alias("_at", "_one"))
     # A text's names go with its first entity alone.
     mentions = mentions.select("_row", "_at", "_one.*", F.when(F.col("_at") == 0, F.col("_names")).alias("_names"))
-    pairs = mentions.join(assign_surrogates(mentions, key), ["entity", "role"])
-    ordered = F.array_sort(F.collect_list(F.struct("_at", "surrogate")))
-    changes = pairs.groupBy("_row").agg(F.transform(ordered, lambda pair: pair["surrogate"]).alias("_new"), F.max("_names").alias("_names"))
+    pairs = mentions.join(assign_surrogates(mentions, key), ["entity", "role"], "left")
+    ordered = F.array_sort(F.collect_list(F.struct("_at", F.coalesce("surrogate", "entity").alias("surrogate"))))
+    changes = pairs.groupBy("_row").agg(F.transform(ordered, lambda pair: pair["surrogate"]).alias("_new"), F.max("_names").alias("_names"), F.count("surrogate").cast("int").alias("_count"))
     pieces = F.split(F.col(text), F.concat(F.lit(ENTITY), F.col("_names")), -1)
     woven = F.zip_with(pieces, F.col("_new"), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
     changed = F.when(F.col("_new").isNull(), F.col(text)).otherwise(F.array_join(woven, ""))
     joined = docs.withColumn("_row", row).join(changes, "_row", "left")
     columns = [changed.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != count]
     if count:
-        columns.append(F.greatest(F.size("_new"), F.lit(0)).alias(count))
+        columns.append(F.coalesce("_count", F.lit(0)).alias(count))
     return joined.select(*columns)

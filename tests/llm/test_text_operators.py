@@ -182,6 +182,17 @@ def test_an_entity_keeps_its_surrogate_in_every_format(spark):
     assert re.fullmatch(r"token=(\w{8}) password: \1", found[5]) and "abcd1234" not in found[5]
 
 
+def test_only_numbers_with_a_right_check_digit_are_cards(spark):
+    # Made-up numbers.
+    texts = ["Order 4111 1111 1111 1112.", "4111-1111-1111-1111", "Code 3333 4111 1111 1111 1111 5500000000000004 2027"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = replace_entities(docs, "key", count="n").orderBy("doc_id").collect()
+    assert (found[0]["text"], found[0]["n"]) == (texts[0], 0)
+    card = found[1]["text"]
+    assert card != texts[1] and re.fullmatch(rf"Code 3333 {card.replace('-', ' ')} \d{{16}} 2027", found[2]["text"])
+    assert "5500000000000004" not in found[2]["text"]
+
+
 def test_surrogates_never_run_out(spark):
     # Made-up secrets without letters or digits, and more short numbers than there are of their length.
     texts = ["Password: ________", 'token="--------"', *[f"+1{i:04}" for i in range(10_000)]]
