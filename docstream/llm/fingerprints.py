@@ -8,7 +8,10 @@ only the branches that differ. A fingerprint is one line of text:
     root:section/section/...      section = paragraph,paragraph,...
                                   paragraph = digest.leafleafleaf...
 
-with 32, 8 and 6 hexadecimal digits for the root, a paragraph and a leaf.
+with 32, 8 and 6 hexadecimal digits for the root, a paragraph and a leaf. Long sentences
+are cut at places that their characters choose, so an edit changes only the leaves around
+it. Texts of up to 400 characters add ``;`` and finer leaves of up to three characters, for
+comparison with texts that share no whole sentence.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,8 +28,28 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest as digest
 
 LEAF = 6
-# A sentence with its closing marks and spaces; text without such marks is cut every 160 characters.
-SENTENCE = re.compile(r"[^.!?]{1,160}(?:[.!?]+\s*)?|[.!?]+\s*")
+LONG_SENTENCE = 160
+SHORT_TEXT = 400
+# A sentence with its closing marks and spaces.
+SENTENCE = re.compile(r"[^.!?。！？]+(?:[.!?。！？]+\s*)?|[.!?。！？]+\s*")
+FINE = re.compile(r"\S{1,3}")
+
+
+def _leaves(paragraph: str) -> Iterator[str]:
+    """The sentences of a paragraph, long ones in pieces of about 64 characters."""
+    for sentence in SENTENCE.findall(paragraph):
+        if len(sentence) <= LONG_SENTENCE:
+            yield sentence
+            continue
+        codes = np.frombuffer(sentence.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        mixed = (codes[:-2] * np.uint32(2654435761) + codes[1:-1] * np.uint32(2246822519) + codes[2:] * np.uint32(3266489917)) >> np.uint32(26)
+        # Repeated characters make no cuts among themselves.
+        cuts = np.flatnonzero((mixed[1:] == 0) & (mixed[:-1] != 0)) + 4
+        start = 0
+        for end in [*cuts.tolist(), len(sentence)]:
+            # Periodic text may have no such place.
+            yield from (sentence[at : min(at + LONG_SENTENCE, end)] for at in range(start, end, LONG_SENTENCE))
+            start = end
 
 
 def fingerprint(text: str) -> str:
@@ -34,23 +58,34 @@ def fingerprint(text: str) -> str:
     for section in text.split("\n\n"):
         paragraphs, nodes = [], []
         for paragraph in section.split("\n"):
-            leaves = [digest(sentence.encode()) for sentence in SENTENCE.findall(paragraph)]
+            leaves = [digest(sentence.encode()) for sentence in _leaves(paragraph)]
             node = digest(b"".join(leaves))
             nodes.append(node)
             paragraphs.append(f"{node[:4].hex()}.{''.join([leaf[:3].hex() for leaf in leaves])}")
         roots.append(digest(b"".join(nodes)))
         sections.append(",".join(paragraphs))
-    return f"{digest(b''.join(roots)).hex()}:{'/'.join(sections)}"
+    fine = ";" + "".join([digest(run.encode())[:3].hex() for run in FINE.findall(text)]) if len(text) <= SHORT_TEXT else ""
+    return f"{digest(b''.join(roots)).hex()}:{'/'.join(sections)}{fine}"
+
+
+def _sections(print_: str) -> list[str]:
+    return print_.partition(":")[2].partition(";")[0].split("/")
 
 
 def _paragraphs(print_: str) -> list[str]:
-    return print_.partition(":")[2].replace("/", ",").split(",")
+    return ",".join(_sections(print_)).split(",")
+
+
+def _fine_leaves(print_: str) -> Counter:
+    fine = print_.partition(";")[2]
+    return Counter(fine[i : i + LEAF] for i in range(0, len(fine), LEAF))
 
 
 def likeness(a: str, b: str) -> float:
     """The share of sentences that two texts have in common, 0 to 1; 1 for equal roots.
 
     Paragraphs with equal digests count as a whole; only the others' leaves are compared.
+    Short texts without a common sentence are compared by their finer leaves.
     """
     if a[:32] == b[:32]:
         return 1.0
@@ -59,14 +94,16 @@ def likeness(a: str, b: str) -> float:
     total, common = size(ours) + size(theirs), size(ours & theirs)
     leaves = lambda paragraphs: Counter(p[i : i + LEAF] for p in paragraphs.elements() for i in range(9, len(p), LEAF))
     common += (leaves(ours - theirs) & leaves(theirs - ours)).total()
+    if not common:
+        ours, theirs = _fine_leaves(a), _fine_leaves(b)
+        total, common = ours.total() + theirs.total(), (ours & theirs).total()
     return min(2 * common / total, 1.0) if total else 0.0
 
 
 def changed_branches(a: str, b: str) -> list[tuple[int, int]]:
     """Section and paragraph numbers of ``b``, from 0, whose digests ``a`` has nowhere."""
     known = set(_paragraphs(a))
-    sections = b.partition(":")[2].split("/")
-    return [(s, p) for s, section in enumerate(sections) for p, own in enumerate(section.split(",")) if own not in known]
+    return [(s, p) for s, section in enumerate(_sections(b)) for p, own in enumerate(section.split(",")) if own not in known]
 
 
 def with_fingerprints(docs: DataFrame, columns: dict[str, str], drop: list[str] | None = None) -> DataFrame:

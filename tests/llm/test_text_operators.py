@@ -218,6 +218,16 @@ def test_fingerprints_locate_edits(docs):
     assert prints.count() == prints.select("text").distinct().count() == prints.select("print").distinct().count()
 
 
+def test_fingerprints_of_short_and_unpunctuated_texts():
+    assert likeness(fingerprint("One short line of text"), fingerprint("One short line of talk")) > 0.7
+    assert likeness(fingerprint("abcd"), fingerprint("abcx")) == 0.5
+    # Made-up text of random Chinese characters.
+    rng = random.Random(5)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(3000))
+    assert likeness(fingerprint(text), fingerprint("字" + text)) > 0.9
+    assert likeness(fingerprint("A, " * 900), fingerprint("A, " * 700 + text[:600])) > 0.5
+
+
 def test_shortages_go_to_siblings_before_the_level_above():
     supply = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     weights = {("a",): 0.5, ("b",): 0.5, ("a", "x"): 0.5, ("a", "y"): 0.5}
