@@ -16,6 +16,7 @@ from docstream.llm.similar_documents import with_similar_groups
 from docstream.llm.surrogates import replace_entities
 from docstream.llm.token_counts import with_token_counts
 from docstream.llm.url_filters import Rule, judge_urls
+from docstream.llm.whitening import whiten
 from docstream.session import new_work_dir
 from docstream.sources.tables import read_table
 
@@ -68,6 +69,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first four whitened components."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return whiten(vectors).withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of shingles and group of near duplicates."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
