@@ -28,10 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, one with the smallest id; texts without any id count by themselves."""
     grouped = with_similar_groups(docs)
     kept = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return kept.select(*COLUMNS).dropDuplicates(["doc_id", "text"])
+    alone = F.when(F.col("component_id").isNull(), F.xxhash64("text"))
+    return kept.withColumn("alone", alone).dropDuplicates(["component_id", "alone"]).select(*COLUMNS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +47,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack_documents(docs.select("doc_id", "text"), word_vocabulary(), SEQUENCE_TOKENS)
+    """Pack the documents into training sequences: one row for each piece with its token ids and place.
+
+    ``use`` tells the copies of a document apart that the mixture repeats.
+    """
+    return pack_documents(docs.select("doc_id", "text"), word_vocabulary(), SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [

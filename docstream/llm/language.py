@@ -24,7 +24,7 @@ HIDDEN = 8
 WINDOW_CHARS = 96
 WINDOWS_PER_TEXT = 4
 UNDETERMINED = "und"
-# Below this number of letters the network's word counts for nothing.
+# Below this number of letters the network can't overrule a label.
 LETTERS_TO_JUDGE = 20
 # Set on 6,010 labelled documents that were held out from training. Only 1 of them has another label
 # than predicted and both measures below MAJORITY; about 1 in 100 falls below TRUSTED; none has another
@@ -224,12 +224,14 @@ def decide_languages(identified: DataFrame, text: str = "text", lang: str = "lan
     """Keep the documents whose language is known, and set ``lang`` to it.
 
     ``identified`` comes from ``identify_languages``. An unlabelled document needs a trusted
-    prediction. A labelled one goes only if the network predicts another language and finds
+    prediction, and one of few letters must also consist of letters for the most part: what
+    else it holds, numbers or signs, is in no language. A labelled one goes only if the network predicts another language and finds
     no majority for any; where it is sure of another language, that replaces the label.
     """
     judged = F.col(text).rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{LETTERS_TO_JUDGE}}}")
+    wordy = F.length(F.regexp_replace(F.col(text), r"[^\p{L}]", "")) * 2 > F.length(F.regexp_replace(F.col(text), r"\s", ""))
     low, high = F.least("score", "agreement"), F.greatest("score", "agreement")
     other = judged & (F.col("lang_pred") != F.col(lang))
-    known = F.when(F.col(lang).isNull(), judged & (low >= TRUSTED)).otherwise(~(other & (high < MAJORITY)))
+    known = F.when(F.col(lang).isNull(), (judged | wordy) & (low >= TRUSTED)).otherwise(~(other & (high < MAJORITY)))
     decided = F.when(F.col(lang).isNull() | (other & (low >= SURE)), F.col("lang_pred")).otherwise(F.col(lang))
     return identified.where((F.col("lang_pred") != UNDETERMINED) & known).withColumn(lang, decided)

@@ -27,14 +27,17 @@ from docstream.session import new_work_dir
 PIECES_PER_SHARE = 50_000
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, text: str = "text") -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, text: str = "text", with_ids: bool = False
+) -> DataFrame:
     """Encode every whole text, end it with ``end_id``, and cut those longer than ``capacity`` tokens.
 
     Adds ``piece`` (int, from 0), ``start`` (the document's ids before the piece), ``length``
     and ``ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers) to the columns
-    other than the text. A null or empty text is one piece that holds ``end_id`` alone.
+    other than the text, and with ``with_ids`` the ``ids`` themselves. A null or empty text
+    is one piece that holds ``end_id`` alone.
     """
-    added = ["piece", "start", "length", "ids_crc32"]
+    added = ["piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
     kept = [c for c in docs.columns if c != text and c not in added]
     fields = [f"`{name}` {kind}" for name, kind in docs.select(*[F.col(f"`{c}`") for c in kept]).dtypes]
     width, end = 4 * capacity, np.array([end_id], dtype="<u4").tobytes()
@@ -42,7 +45,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_file)
         for batch in batches:
-            rows, pieces, starts, lengths, sums = [], [], [], [], []
+            rows, pieces, starts, lengths, sums, parts = [], [], [], [], [], []
             for row, ids in enumerate(encoded_texts(batch.column(text), encoder)):
                 whole = ids + end
                 for piece, at in enumerate(range(0, len(whole), width)):
@@ -52,12 +55,17 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int
                     starts.append(at // 4)
                     lengths.append(len(part) // 4)
                     sums.append(zlib.crc32(part))
+                    if with_ids:
+                        parts.append(np.frombuffer(part, dtype="<i4"))
             take = pa.array(rows, pa.int64())
             columns = [batch.column(name).take(take) for name in kept]
             columns += [pa.array(pieces, pa.int32()), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))]
+            if with_ids:
+                flat = np.concatenate([np.zeros(0, dtype="<i4"), *parts])
+                columns.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(flat)))
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added])
 
-    schema = ", ".join([*fields, "piece int", "start bigint", "length bigint", "ids_crc32 bigint"])
+    schema = ", ".join([*fields, "piece int", "start bigint", "length bigint", "ids_crc32 bigint", *(["ids array<int>"] if with_ids else [])])
     return docs.select(*[F.col(f"`{c}`") for c in [*kept, text]]).mapInArrow(cut, schema)
 
 
@@ -118,47 +126,53 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` from 1 to ``capacity``.
 
     ``pieces`` is read several times and must give the same rows each time; a written
-    table does. Repeated rows are packed each for itself. An empty table stays empty.
+    table does. Repeated rows are packed each for itself and numbered from 0 by ``use``. An
+    empty table stays empty. Columns named like the added ones are replaced.
     """
     spark = pieces.sparkSession
-    share = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in pieces.columns]), F.lit(max(1, pieces.count() // PIECES_PER_SHARE)))
-    shared = pieces.withColumn("_share", share)
-    sizes = shared.groupBy("length", "_share").agg(F.count("*").alias("_n"))
-    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    names = [c for c in pieces.columns if c not in ("sequence_id", "offset", "use")]
+    # Inside, the columns have numbers for names, which can't clash with anything. Token ids follow from the rest.
+    inner = {c: f"c{i}" for i, c in enumerate(names)}
+    size, key = inner["length"], [f"c{i}" for i, c in enumerate(names) if c != "ids"]
+    share = F.pmod(F.xxhash64(*key), F.lit(max(1, pieces.count() // PIECES_PER_SHARE)))
+    shared = pieces.select(*[F.col(f"`{c}`").alias(i) for c, i in inner.items()]).withColumn("share", share)
+    sizes = shared.groupBy(size, "share").agg(F.count("*").alias("n"))
+    counts = {r[size]: r["n"] for r in sizes.groupBy(size).agg(F.sum("n").alias("n")).collect()}
     places = _places(plan_bins(counts, capacity))
-    before = Window.partitionBy("length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("length", "_share", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    order = [F.col(f"`{c}`") for c in pieces.columns if c != "length"]
-    number = F.row_number().over(Window.partitionBy("length", "_share").orderBy(*order)) - 1
-    numbered = shared.withColumn("_number", number).join(sizes, ["length", "_share"])
-    numbered = numbered.withColumn("_number", F.col("_number") + F.col("_before"))
+    before = Window.partitionBy(size).orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(size, "share", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    order = [c for c in key if c != size]
+    same = Window.partitionBy(size, "share", *order).orderBy(F.lit(0))
+    numbers = {"number": F.row_number().over(Window.partitionBy(size, "share").orderBy(*order)) - 1, "use": F.row_number().over(same) - 1}
+    numbered = shared.withColumns(numbers).join(sizes, [size, "share"])
+    numbered = numbered.withColumn("number", F.col("number") + F.col("before"))
     runs: dict[int, list[tuple[int, int, int]]] = {}
     for length, first, _, sequence, offset in places:
         runs.setdefault(length, []).append((first, sequence, offset))
     table = spark.createDataFrame(
         [(length, own) for length, own in runs.items()],
-        "length bigint, _runs array<struct<first:bigint,sequence:bigint,offset:bigint>>",
+        f"{size} bigint, runs array<struct<first:bigint,sequence:bigint,offset:bigint>>",
     )
     # At most one row for each length, whatever the number of documents.
-    run = F.element_at(F.filter("_runs", lambda r: r["first"] <= F.col("_number")), -1)
-    placed = numbered.join(F.broadcast(table), "length").withColumn("_run", run)
+    run = F.element_at(F.filter("runs", lambda r: r["first"] <= F.col("number")), -1)
+    placed = numbered.join(F.broadcast(table), size).withColumn("run", run)
     return placed.select(
-        *[F.col(f"`{c}`") for c in pieces.columns],
-        (F.col("_run.sequence") + F.col("_number") - F.col("_run.first")).alias("sequence_id"),
-        F.col("_run.offset").alias("offset"),
+        *[F.col(i).alias(c) for c, i in inner.items()],
+        (F.col("run.sequence") + F.col("number") - F.col("run.first")).alias("sequence_id"),
+        F.col("run.offset").alias("offset"),
+        "use",
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, text: str = "text") -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, text: str = "text", with_ids: bool = False
+) -> DataFrame:
     """Pack all documents into as few sequences of at most ``capacity`` tokens as best-two-fit finds.
 
-    One row per piece, with the columns of ``cut_pieces`` and its ``sequence_id`` and
-    ``offset``. The texts are encoded once; the pieces' small rows are kept in the
-    session's scratch folder. Columns named like added ones are replaced.
+    One row per piece, with the columns of ``cut_pieces`` and ``pack_pieces``. Put in order
+    of ``offset``, the ``ids`` of one ``sequence_id`` are a training sequence. The texts are
+    encoded once; the pieces are kept in the session's scratch folder.
     """
-    spark = docs.sparkSession
-    taken = {"sequence_id", "offset", "_share", "_number", "_before", "_runs", "_run", "_n"}
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in taken])
-    path = new_work_dir(spark, "pieces")
-    cut_pieces(docs, tokenizer_file, capacity, text=text).write.parquet(path)
-    return pack_pieces(spark.read.parquet(path), capacity)
+    path = new_work_dir(docs.sparkSession, "pieces")
+    cut_pieces(docs, tokenizer_file, capacity, text=text, with_ids=with_ids).write.parquet(path)
+    return pack_pieces(docs.sparkSession.read.parquet(path), capacity)

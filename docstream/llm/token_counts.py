@@ -27,7 +27,8 @@ from tokenizers import Tokenizer
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 256
 AGREEING_WORDS = 3
-REMEMBERED_WORDS = 800_000
+REMEMBERED_BYTES = 160 << 20
+REMEMBERED_CHARS = 40  # longer words are rare or whole lines of a script without blanks
 _TOGETHER = 400
 
 
@@ -44,6 +45,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.ids: dict[str, bytes] = {"": b""}
+        self.room = REMEMBERED_BYTES
         probes = ["ab", "cd.", "'s", "Été", "12", "!?"]
         if self._library(" ".join(probes)) != b"".join(map(self._library, probes)) or self._library(" \n"):
             raise ValueError("the vocabulary joins tokens across white space; it can't be encoded word by word")
@@ -67,24 +69,37 @@ class TextEncoder:
                 at = cut
         return found
 
+    def _remember(self, new: dict[str, bytes]) -> None:
+        """Keep short new words while there is room; a word takes about 250 bytes beside its own."""
+        if self.room > 0:
+            new = {word: ids for word, ids in new.items() if len(word) <= REMEMBERED_CHARS}
+            self.room -= sum(250 + 4 * len(word) + len(ids) for word, ids in new.items())
+            self.ids.update(new)
+
     def words(self, text: str) -> list[bytes]:
         """The ids of each piece of the text between blanks."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.ids
-        try:
-            return [known[word] for word in words]
-        except KeyError:
-            new = self._learn([word for word in dict.fromkeys(words) if word not in known])
-        out = [known[word] if word in known else new[word] for word in words]
-        if len(known) < REMEMBERED_WORDS:
-            known.update(new)
-        return out
-
-    def learn_all(self, texts: list[str]) -> None:
-        """Encode the new words of many short texts together."""
-        if len(self.ids) < REMEMBERED_WORDS:
-            new = set(" ".join(texts).replace("\n", " ").split(" ")).difference(self.ids)
-            self.ids.update(self._learn(sorted(new)))
+        return self._words([text])[0]
+
+    def _words(self, texts: list[str]) -> list[list[bytes]]:
+        """``words`` of several texts, whose new words are encoded together."""
+        found, open_, new = [], [], set()
+        for text in texts:
+            words = text.replace("\n", " ").split(" ")
+            ids = list(map(self.ids.get, words))
+            if None in ids:
+                open_.append((len(found), words))
+                new.update(word for word, code in zip(words, ids, strict=True) if code is None)
+            found.append(ids)
+        if new:
+            learnt = self._learn(sorted(new))
+            for i, words in open_:
+                found[i] = [learnt[word] if code is None else code for word, code in zip(words, found[i], strict=True)]
+            self._remember(learnt)
+        return found
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, ``CHUNK_CHARS`` long at most."""
+        return map(b"".join, self._words(texts))
 
     def encode(self, text: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> bytes:
         """The ids of one whole text."""
@@ -150,9 +165,9 @@ def encoded_texts(column: pa.Array, encoder: TextEncoder, together: int = 256) -
     """Ids of each text of an Arrow column (null: empty), read a few texts at a time."""
     for at in range(0, len(column), together):
         texts = [text or "" for text in column.slice(at, together).to_pylist()]
-        encoder.learn_all([text for text in texts if len(text) <= CHUNK_CHARS])
+        short = encoder.encode_all([text for text in texts if len(text) <= CHUNK_CHARS])
         for text in texts:
-            yield encoder.encode(text)
+            yield next(short) if len(text) <= CHUNK_CHARS else encoder.encode(text)
 
 
 def with_token_counts(
