@@ -45,6 +45,11 @@ def batch_number(
     return _floor_div(offset, seconds * _MICROS_PER_SECOND)
 
 
+def batch_start(number: int, origin: dt.datetime = STREAM_ORIGIN, seconds: int = BATCH_SECONDS) -> Column:
+    """When an arrival batch begins, as a constant that a table scan can compare its timestamps with."""
+    return F.lit(origin + dt.timedelta(seconds=seconds * number))
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -12,31 +12,19 @@ from pyspark.sql import functions as F
 
 from docstream.operators.decode import ARCHIVED_PROFILE, CUSTOMER_RECORD, ORDER_ELEMENT
 from docstream.operators.merge import assemble, field_patches, merge_documents
-from docstream.operators.nest import hot_keys, nest, number_children
+from docstream.operators.nest import nest, number_children
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
 from docstream.session import new_work_dir
 from docstream.sources.versions import read_latest, write_version
 
-# Keys with at least this many order lines take the salted, parallel-sort path when nested.
-HOT_KEY_ROWS = 1_000_000
-
 PROFILE = list(CUSTOMER_RECORD.profile)  # customer_name, email_id, country_id, loyalty_tier
 DOCUMENT_COLUMNS = ["_id", "customer_name", "email_id", "country_id", "loyalty_tier", "n_orders", "orders"]
 
 
-def nest_orders(df: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """``_id, n_orders, orders`` per non-null customer_id; ``hot`` keys take the salted path."""
-    return nest(df, "customer_id", ORDER_ELEMENT, "orders", hot=hot)
-
-
-def hot_customers(spark: SparkSession, tables: str) -> DataFrame:
-    """Customers with at least ``HOT_KEY_ROWS`` archived order lines.
-
-    Counted over the archive's key column alone, a cheap scan; at most
-    ``rows / HOT_KEY_ROWS`` keys qualify, so the list is safe to broadcast.
-    """
-    return hot_keys(I.order_archive(spark, tables).select("customer_id"), "customer_id", HOT_KEY_ROWS)
+def nest_orders(df: DataFrame) -> DataFrame:
+    """``_id, n_orders, orders`` per non-null customer_id."""
+    return nest(df, "customer_id", ORDER_ELEMENT, "orders")
 
 
 def stream_profile_patch(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,7 +41,7 @@ def current_profiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def final_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The collection both jobs converge on, from the archives and every landed record."""
-    nested = nest_orders(I.order_elements(spark, tables), hot_customers(spark, tables))
+    nested = nest_orders(I.order_elements(spark, tables))
     return assemble(current_profiles(spark, tables), nested).select(*DOCUMENT_COLUMNS)
 
 
@@ -62,7 +50,7 @@ def final_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def customer_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Archived profiles joined with nested archived orders; either side may be missing."""
-    nested = nest_orders(I.order_archive(spark, tables), hot_customers(spark, tables))
+    nested = nest_orders(I.order_archive(spark, tables))
     docs = assemble(I.archived_profiles(spark, tables), nested)
     return docs.select("_id", *ARCHIVED_PROFILE, "n_orders", "orders")
 
@@ -79,7 +67,7 @@ FROM p FULL OUTER JOIN o ON p._id = o._id
 
 def nest_orders_by_customer(spark: SparkSession, tables: str) -> DataFrame:
     """One row per customer of the order archive with all its order lines in an array."""
-    return nest_orders(I.order_archive(spark, tables), hot_customers(spark, tables))
+    return nest_orders(I.order_archive(spark, tables))
 
 
 NEST_ORDERS_BY_CUSTOMER_SQL = f"""
@@ -90,7 +78,7 @@ FROM order_archive WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 def extract_nested_order_ids(spark: SparkSession, tables: str) -> DataFrame:
     """The order ids held in each nested document, in element order, plus distinct id count."""
-    docs = nest_orders(I.order_archive(spark, tables), hot_customers(spark, tables))
+    docs = nest_orders(I.order_archive(spark, tables))
     ids = F.transform("orders", lambda e: e["order_id"])
     return docs.select(
         "_id",
@@ -161,7 +149,7 @@ FROM t FULL OUTER JOIN p ON t._id = p._id
 
 def documents_as_of_batch(spark: SparkSession, tables: str, batch: int = 12000) -> DataFrame:
     """Order arrays the collection holds once arrival batch ``batch`` has been applied."""
-    return nest_orders(I.order_elements(spark, tables, upto_batch=batch), hot_customers(spark, tables))
+    return nest_orders(I.order_elements(spark, tables, upto_batch=batch))
 
 
 DOCUMENTS_AS_OF_BATCH_SQL = f"""

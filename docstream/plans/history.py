@@ -11,11 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docstream.operators.decode import ORDER_ELEMENT
+from docstream.functions.batching import batch_number
+from docstream.operators.decode import ORDER_ELEMENT, with_payload
 from docstream.operators.nest import affected_rows, changed_keys, extend_history
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
-from docstream.plans.documents import hot_customers, nest_orders
+from docstream.plans.documents import nest_orders
 from docstream.session import new_work_dir
 from docstream.sources.archive import ORDER_ARCHIVE_SCHEMA, read_archive
 from docstream.sources.tables import table_path
@@ -29,7 +30,7 @@ def history_upto(spark: SparkSession, tables: str, batch: int) -> DataFrame:
 
 
 def batch_records(spark: SparkSession, tables: str, batch: int) -> DataFrame:
-    return I.orders(spark, tables).where(F.col("batch_no") == batch)
+    return I.orders(spark, tables, first=batch, last=batch)
 
 
 def changed_keys_per_batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,7 +80,7 @@ def incremental_nest_batch(spark: SparkSession, tables: str, batch: int = 12000)
     """The patch batch ``batch`` emits: full rebuilt arrays of the keys it changed, nothing else."""
     keys = changed_keys(batch_records(spark, tables, batch), "customer_id")
     changed = history_upto(spark, tables, batch).join(keys, "customer_id", "left_semi")
-    return nest_orders(changed, hot_customers(spark, tables))
+    return nest_orders(changed)
 
 
 INCREMENTAL_NEST_BATCH_SQL = f"""
@@ -113,9 +114,10 @@ SELECT 'stream', batch_no, customer_id, order_id, product_name, quantity, price,
 def history_cold_start(spark: SparkSession, tables: str) -> DataFrame:
     """History after the first batch of an order job whose archive does not exist yet."""
     missing = read_archive(spark, new_work_dir(spark, "no-archive"), ORDER_ARCHIVE_SCHEMA)
-    records = I.orders(spark, tables)
-    first = records.agg(F.min("batch_no")).scalar()
-    batch = records.where(F.col("batch_no") == first).select(*HISTORY_COLUMNS)
+    valid = with_payload(I.landed(spark, tables, "order")).where("_payload IS NOT NULL")
+    first = valid.agg(F.min(batch_number("arrival_ts"))).first()[0]
+    batch = batch_records(spark, tables, first) if first is not None else I.orders(spark, tables).limit(0)
+    batch = batch.select(*HISTORY_COLUMNS)
     return extend_history(missing.select(*HISTORY_COLUMNS), batch)
 
 

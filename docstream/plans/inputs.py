@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docstream.functions.batching import batch_start
 from docstream.operators import decode as D
 from docstream.operators.merge import latest_rows
 from docstream.sources.tables import read_table
@@ -24,20 +25,29 @@ STREAMS = {"order": ORDER_STREAM, "customer": CUSTOMER_STREAM}
 SPECS = {"order": D.ORDER_RECORD, "customer": D.CUSTOMER_RECORD}
 
 
-def landed(spark: SparkSession, tables: str, stream: str) -> DataFrame:
-    """Landed rows of the 'order' or 'customer' stream, redeliveries included."""
-    return read_table(spark, tables, STREAMS[stream])
+def landed(spark: SparkSession, tables: str, stream: str, *, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Landed rows of the 'order' or 'customer' stream, redeliveries included.
+
+    ``first`` and ``last`` limit the arrival batches. They become a range of arrival times,
+    by which the scan skips what lies outside; copies of a record share its arrival time.
+    """
+    records = read_table(spark, tables, STREAMS[stream])
+    if first is not None:
+        records = records.where(F.col("arrival_ts") >= batch_start(first))
+    if last is not None:
+        records = records.where(F.col("arrival_ts") < batch_start(last + 1))
+    return records
 
 
-def orders(spark: SparkSession, tables: str, **kw) -> DataFrame:
-    """Valid, distinct order records with typed fields and ``batch_no``."""
-    return D.decode_orders(landed(spark, tables, "order"), **kw)
+def orders(spark: SparkSession, tables: str, *, first: int | None = None, last: int | None = None, **kw) -> DataFrame:
+    """Valid, distinct order records with typed fields and ``batch_no``, of arrival batches ``first`` to ``last``."""
+    return D.decode_orders(landed(spark, tables, "order", first=first, last=last), **kw)
 
 
-def customers(spark: SparkSession, tables: str, **kw) -> DataFrame:
-    """Valid, distinct customer records with typed fields, ``batch_no`` and ``supplied``."""
+def customers(spark: SparkSession, tables: str, *, first: int | None = None, last: int | None = None, **kw) -> DataFrame:
+    """Valid, distinct customer records with typed fields, ``batch_no`` and ``supplied``, of arrival batches ``first`` to ``last``."""
     kw.setdefault("supplied", True)
-    return D.decode_customers(landed(spark, tables, "customer"), **kw)
+    return D.decode_customers(landed(spark, tables, "customer", first=first, last=last), **kw)
 
 
 def order_archive(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,9 +72,7 @@ def order_elements(spark: SparkSession, tables: str, *, upto_batch: int | None =
     stream records of arrival batches up to and including it.
     """
     cols = ["customer_id", *D.ORDER_ELEMENT]
-    stream = orders(spark, tables)
-    if upto_batch is not None:
-        stream = stream.where(F.col("batch_no") <= upto_batch)
+    stream = orders(spark, tables, last=upto_batch)
     return order_archive(spark, tables).select(*cols).unionByName(stream.select(*cols))
 
 

@@ -508,24 +508,19 @@ def approx_array_size_quantiles(spark: SparkSession, tables: str, accuracy: int
     )
 
 
-# Largest catalog joined by broadcast; a bigger one is joined by shuffle.
-BROADCAST_CATALOG_ROWS = 100_000
-
-
 def product_name_matches(spark: SparkSession, tables: str) -> DataFrame:
     """Every product name order lines use, matched to the catalog ignoring case and surrounding spaces.
 
     Names are first reduced to one row each with their line counts, so the join
-    sees distinct names only; the catalog is broadcast when its size is checked small.
+    sees distinct names only.
     """
     names = I.order_archive(spark, tables).select("product_name").unionByName(I.orders(spark, tables).select("product_name"))
     per_name = names.groupBy("product_name").agg(F.count("*").alias("n_lines"))
     catalog = read_table(spark, tables, I.PRODUCT_CATALOG).select(
         F.lower(F.trim("product_name")).alias("_match"), "product_id", "category"
     )
-    small = catalog.count() <= BROADCAST_CATALOG_ROWS
     keyed = per_name.withColumn("_match", F.lower(F.trim("product_name")))
-    matched = keyed.join(F.broadcast(catalog) if small else catalog, "_match", "left")
+    matched = keyed.join(catalog, "_match", "left")
     return matched.select("product_name", "product_id", "category", "n_lines")
 
 

@@ -3,35 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from docstream.functions import payload as P
 from docstream.operators import decode as D
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
-from docstream.session import new_work_dir
-from docstream.sources.schema import infer_schema
+from docstream.sources.schema import infer_fields
 
 
 def payload_schema(spark: SparkSession, tables: str, stream: str) -> DataFrame:
     """``field, spark_type, n_present, n_nonnull`` for the valid payloads of one stream."""
-    records = D.distinct_records(I.landed(spark, tables, stream))
-    valid = records.where(P.parse_payload(F.col("data")).isNotNull()).select("data")
-    schema = infer_schema(spark, valid, new_work_dir(spark, f"{stream}-payloads"))
-    types = spark.createDataFrame(
-        [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name != "_corrupt_record"],
-        "field string, spark_type string",
-    )
-    as_map = F.try_variant_get(P.parse_payload(F.col("data")), "$", "map<string,variant>")
-    counts = (
-        valid.select(F.explode(as_map).alias("field", "value"))
-        .groupBy("field")
-        .agg(
-            F.count("*").alias("n_present"),
-            F.count_if(~F.is_variant_null("value")).alias("n_nonnull"),
-        )
-    )
-    return types.join(counts, "field").select("field", "spark_type", "n_present", "n_nonnull")
+    fields = infer_fields(D.distinct_records(I.landed(spark, tables, stream)))
+    return spark.createDataFrame(fields, "field string, spark_type string, n_present bigint, n_nonnull bigint")
 
 
 def order_payload_schema(spark: SparkSession, tables: str) -> DataFrame:

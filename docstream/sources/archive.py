@@ -112,30 +112,42 @@ def record_day(batch_no: Column) -> Column:
     return F.coalesce(F.floor(batch_no / (86400 // BATCH_SECONDS)), F.lit(-1)).cast("bigint")
 
 
-def append_index(df: DataFrame, root: str, batch_id: int) -> None:
-    """Keep a few columns of one micro-batch's records by arrival day; ``df`` has a column ``batch_no``.
+def append_parts(df: DataFrame, root: str, batch_id: int, part: str, number: Column) -> None:
+    """Keep one micro-batch's rows in folders by a number that ``df`` gives, such as a day or a hash bucket.
 
-    Only the folders ``day=<n>/batch_id=<batch_id>`` are replaced when the micro-batch is replayed.
+    Only the folders ``<part>=<n>/batch_id=<batch_id>`` are replaced when the micro-batch is replayed.
     """
-    indexed = df.withColumns({"day": record_day(F.col("batch_no")), "batch_id": F.lit(batch_id).cast("bigint")})
-    writer = indexed.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("day", "batch_id").parquet(root)
+    placed = df.withColumns({part: number, "batch_id": F.lit(batch_id).cast("bigint")})
+    writer = placed.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(part, "batch_id").parquet(root)
 
 
-def read_index(records: DataFrame, root: str, schema: StructType, batch_id: int) -> DataFrame:
-    """What earlier micro-batches than ``batch_id`` indexed on the arrival days of ``records``.
+def read_parts(spark: SparkSession, root: str, schema: StructType, part: str, numbers: DataFrame) -> DataFrame:
+    """Rows of :func:`append_parts` in the folders whose number is in the one column of ``numbers``, with ``batch_id``.
 
-    Other days' folders are not even listed, so the cost does not grow with the stream's age.
+    Other folders are not even listed. There are few numbers: days of one micro-batch, or buckets.
     """
-    spark = records.sparkSession
-    days = [str(row["day"]) for row in records.select(record_day(F.col("batch_no")).alias("day")).distinct().collect()]
-    full_schema = StructType([*schema.fields, StructField("day", LongType()), StructField("batch_id", LongType())])
+    chosen = sorted(str(row[0]) for row in numbers.distinct().collect())
+    full_schema = StructType([*schema.fields, StructField(part, LongType()), StructField("batch_id", LongType())])
     try:
-        index = spark.read.schema(full_schema).option("basePath", root).parquet(f"{root}/day={{{','.join(days)}}}")
+        return spark.read.schema(full_schema).option("basePath", root).parquet(f"{root}/{part}={{{','.join(chosen)}}}")
     except AnalysisException as exc:
         if (exc.getCondition() or "") != "PATH_NOT_FOUND":
             raise
-        index = spark.createDataFrame([], full_schema)
+        return spark.createDataFrame([], full_schema)
+
+
+def append_index(df: DataFrame, root: str, batch_id: int) -> None:
+    """Keep a few columns of one micro-batch's records by arrival day; ``df`` has a column ``batch_no``."""
+    append_parts(df, root, batch_id, "day", record_day(F.col("batch_no")))
+
+
+def read_index(records: DataFrame, root: str, schema: StructType, batch_id: int) -> DataFrame:
+    """What earlier micro-batches than ``batch_id`` indexed on the arrival days of ``records``.
+
+    Other days' folders are not even listed, so the cost does not grow with the stream's age.
+    """
+    index = read_parts(records.sparkSession, root, schema, "day", records.select(record_day(F.col("batch_no"))))
     return index.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
 
 

@@ -4,7 +4,6 @@ import pytest
 
 from docstream.plans import documents, fixtures, history, records, reports
 from docstream.session import new_work_dir
-from docstream.sources.archive import append_batch
 from docstream.streaming import jobs as J
 
 
@@ -41,10 +40,28 @@ def test_decode_reads_only_needed_columns(spark, small):
 
 def test_history_plan_does_not_grow_with_batches(spark):
     """The order job re-reads its history each batch instead of stacking unions."""
-    layout = J.Layout(new_work_dir(spark, "plan-size"))
-    job = J.OrderJob(layout)
-    sizes = []
+    job, sizes = J.OrderJob(J.Layout(new_work_dir(spark, "plan-size"))), []
     for batch_id in range(6):
-        append_batch(spark.createDataFrame([(1, batch_id, "tea", 1, 2.5)], J.HISTORY_SCHEMA), layout.history("order"), batch_id, fmt="parquet")
-        sizes.append(len(job.history(spark, batch_id)._jdf.queryExecution().optimizedPlan().toString().splitlines()))
+        batch = spark.createDataFrame([(1, batch_id, "tea", 1, 2.5)], J.HISTORY_SCHEMA)
+        job.keep(batch, batch_id)
+        sizes.append(len(job.history(batch, batch_id)._jdf.queryExecution().optimizedPlan().toString().splitlines()))
     assert max(sizes) == min(sizes)
+
+
+def test_a_batch_of_one_customer_reads_one_part_of_the_history(spark):
+    earlier = spark.range(200).selectExpr("id AS customer_id", "id AS order_id", "'tea' AS product_name", "1L AS quantity", "2.5D AS price")
+    job = J.OrderJob(J.Layout(new_work_dir(spark, "one-key")), initial_history=earlier)
+    job.prepare()
+    batch = earlier.where("customer_id = 7")
+    job.keep(batch, 0)
+    history = job.history(batch, 0)
+    assert history.where("customer_id = 7").count() == 2
+    folders = {file.split("/bucket=")[1].split("/")[0] for file in history.inputFiles()}
+    assert len(folders) == 1 and len(history.inputFiles()) < 5
+
+
+@pytest.mark.parametrize("query", [history.affected_history_semi, history.incremental_nest_batch])
+def test_one_batch_filters_the_scan_by_arrival_time(spark, small, query):
+    scans = [line for line in _plan(query(spark, small)).splitlines() if "order_stream" in line]
+    assert scans and all("LessThan(arrival_ts" in line for line in scans)
+    assert any("GreaterThanOrEqual(arrival_ts" in line for line in scans)

@@ -8,7 +8,7 @@ import pytest
 from docstream.functions.batching import STREAM_ORIGIN
 from docstream.operators.shape import apply_mapping
 from docstream.session import new_work_dir
-from docstream.sources.schema import infer_schema
+from docstream.sources.schema import infer_fields
 from docstream.sources.streams import ENVELOPE_SCHEMA, read_stream
 from docstream.streaming.batches import run_batches
 
@@ -35,8 +35,7 @@ def test_inferred_schema_merges_like_the_json_reader(spark):
         ],
         "data string",
     )
-    schema = infer_schema(spark, payloads, new_work_dir(spark, "infer"))
-    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    types = {field: kind for field, kind, _, _ in infer_fields(payloads)}
     assert types == {
         "b": "boolean",
         "extra": "array<bigint>",
@@ -48,6 +47,14 @@ def test_inferred_schema_merges_like_the_json_reader(spark):
     }
 
 
+def test_inferred_names_are_case_sensitive_and_large_integers_whole(spark):
+    payloads = spark.createDataFrame([('{"A": 12345678901234567890, "a": "x", "e": {}, "l": [[{"B": 1, "b": null}]]}',), ('{"A": 1, "e": null}',), ("[]",)], "data string")
+    assert infer_fields(payloads) == [
+        ("A", "bigint", 2, 2), ("a", "string", 1, 1), ("e", "struct<>", 2, 1), ("l", "array<array<struct<B:bigint,b:string>>>", 1, 1),
+    ]
+    assert infer_fields(payloads.limit(0)) == []
+
+
 def test_an_empty_mapping_is_an_error(spark):
     df = spark.createDataFrame([(1,)], "a long")
     with pytest.raises(ValueError):
