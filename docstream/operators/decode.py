@@ -132,7 +132,9 @@ def decode(
     front = [F.col(c) for c in dict.fromkeys([*keep, "seq"])]
     front += [batch_number("arrival_ts").alias("batch_no")] if batch_no else []
     out = [*names, *spec.names, *(["supplied"] if supplied else [])]
-    return _typed(with_payload(stream), spec, front, obj, dedup, supplied).where("valid").select(*out)
+    # Payloads are shorter than all their typed fields with the types' overhead, so copies go before parsing.
+    stream = distinct_records(stream) if dedup else stream
+    return _typed(with_payload(stream), spec, front, obj, False, supplied).where("valid").select(*out)
 
 
 def _typed(parsed: DataFrame, spec: RecordSpec, front: list[Column], obj: Column, dedup: bool, supplied: bool) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docstream.operators import decode as D
 from docstream.operators.merge import field_patches
+from docstream.operators.nest import pack
 from docstream.operators.shape import rekey
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
@@ -74,20 +75,20 @@ SKIP_EMPTY_BATCHES_SQL = f"SELECT batch_no, count(*) AS n_archived FROM ({S.ORDE
 def multi_sink_counts(spark: SparkSession, tables: str) -> DataFrame:
     """What each arrival batch delivers to the archive and then to the documents.
 
-    The decoded records are cached so both sinks read them once. The archive is
-    written first; the upsert log (one entry per document a batch upserts) is
-    written only after the archive write has completed, as one
-    table with the batch number as a column.
+    The decoded records are cached so both sinks read them once. The archive is written
+    first; the documents are written only after it is complete: for each customer that a
+    batch touches, the order lines that it adds to the customer's document. Both are
+    counted from what was written.
     """
     archive_root = new_work_dir(spark, "order-archive")
-    upsert_root = new_work_dir(spark, "upserts")
+    upsert_root = new_work_dir(spark, "documents")
     decoded = I.orders(spark, tables).persist()
     try:
         archive_orders(decoded, archive_root)
         upserts = (
             decoded.where(F.col("customer_id").isNotNull())
             .groupBy("batch_no", F.col("customer_id").alias("_id"))
-            .agg(F.count("*").alias("n_records"))
+            .agg(F.sort_array(F.collect_list(pack(decoded))).alias("orders"))
         )
         upserts.write.mode("errorifexists").parquet(upsert_root)
     finally:

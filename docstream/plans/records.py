@@ -12,13 +12,22 @@ from docstream.operators.shape import apply_mapping, encode_json, preview, rekey
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
 from docstream.session import new_work_dir
-from docstream.sources.streams import publish
+from docstream.sources.streams import ENVELOPE_SCHEMA, publish
 
 ORDER_DECODE_COLUMNS = ["seq", "arrival_ts", "order_id", "customer_id", "product_name", "quantity", "price", "order_ts", "channel"]
 
 
+def quarantine(spark: SparkSession, tables: str, stream: str) -> DataFrame:
+    """Write the records of a stream whose payload is not one JSON object to a table of their own, and return it."""
+    path = new_work_dir(spark, f"{stream}-rejects")
+    rejects = D.rejects(I.landed(spark, tables, stream))
+    rejects.select("seq", "partition_key", "arrival_ts", "data").write.parquet(path)
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+
+
 def order_payload_decode(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed order records, one per distinct seq with a JSON-object payload."""
+    """Typed order records, one per distinct seq with a JSON-object payload; the rest goes to quarantine."""
+    quarantine(spark, tables, "order")
     return I.orders(spark, tables).select(*ORDER_DECODE_COLUMNS)
 
 
@@ -28,7 +37,8 @@ CUSTOMER_DECODE_COLUMNS = ["seq", "arrival_ts", "customer_id", "customer_name",
 
 
 def customer_payload_decode(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed customer records with the sorted list of profile fields each one supplied."""
+    """Typed customer records with the sorted list of profile fields each one supplied; what isn't one goes to quarantine."""
+    quarantine(spark, tables, "customer")
     return I.customers(spark, tables).select(*CUSTOMER_DECODE_COLUMNS)
 
 
@@ -36,9 +46,9 @@ CUSTOMER_PAYLOAD_DECODE_SQL = f"SELECT {', '.join(CUSTOMER_DECODE_COLUMNS)} FROM
 
 
 def payload_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Quarantine of both streams: records whose payload is not exactly one JSON object."""
+    """Quarantine of both streams, as written: records whose payload is not exactly one JSON object."""
     parts = [
-        D.rejects(I.landed(spark, tables, s)).select(F.lit(s).alias("stream"), "seq", "partition_key", "arrival_ts", "data")
+        quarantine(spark, tables, s).select(F.lit(s).alias("stream"), "seq", "partition_key", "arrival_ts", "data")
         for s in ("order", "customer")
     ]
     return parts[0].unionByName(parts[1])
