@@ -172,6 +172,7 @@ def _gradients(net: Network, codes: np.ndarray, labels: np.ndarray) -> list[np.n
 
 def sample_windows(labelled: DataFrame, per_language: int, text: str, lang: str) -> tuple[list[str], list[str]]:
     """Windows of about ``per_language`` documents of each language, drawn by a hash of the text."""
+    # Copies of a text count once, so a drawn text gives no more than its own windows.
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = {r[lang]: r["count"] for r in labelled.groupBy(lang).count().collect()}
     if not counts:
@@ -182,7 +183,8 @@ def sample_windows(labelled: DataFrame, per_language: int, text: str, lang: str)
         share = F.when(F.col(lang) == name, F.lit(per_language / count)).otherwise(share)
     room = F.greatest(F.length(text) - WINDOW_CHARS, F.lit(0)) + 1
     windows = F.array(*[F.substring(F.col(text), (F.pmod(F.xxhash64(F.col(text), F.lit(i + 2)), room) + 1).cast("int"), F.lit(WINDOW_CHARS)) for i in range(WINDOWS_PER_TEXT)])
-    rows = labelled.where(draw < share).select(F.explode(windows).alias("w"), F.col(lang).alias("l")).orderBy("l", "w").collect()
+    drawn = labelled.where(draw < share).select(windows.alias("windows"), F.col(lang).alias("l")).distinct()
+    rows = drawn.select(F.explode("windows").alias("w"), "l").orderBy("l", "w").collect()
     return [r["w"] for r in rows], [r["l"] for r in rows]
 
 
@@ -205,18 +207,20 @@ def identify_languages(
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            letters = np.array(batch.column("_letters").to_pylist(), dtype=bool)
+            letters = np.array(batch.column("letters").to_pylist(), dtype=bool)
             best, score, agreement = np.zeros(len(letters), dtype=np.int64), np.zeros(len(letters)), np.zeros(len(letters))
-            data, offsets = flat_bytes(batch.column("_text"))
+            data, offsets = flat_bytes(batch.column(inner[text]))
             for at, end in document_blocks(offsets) if network else ():
                 chances, agreement[at:end] = network.pool(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at])
                 best[at:end], score[at:end] = chances.argmax(axis=1), chances.max(axis=1)
             names = [network.languages[i] if network and has else UNDETERMINED for i, has in zip(best, letters, strict=True)]
             columns = [pa.array(names, pa.string()), pa.array(np.where(letters, np.minimum(score, 1), 0)), pa.array(np.where(letters, agreement, 0))]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + columns, names=[*kept, *added])
+            yield pa.RecordBatch.from_arrays([batch.column(inner[c]) for c in kept] + columns, names=[*kept, *added])
 
+    # Inside, the columns have numbers for names, which can't clash, and the text is sent once.
+    inner = {c: f"c{i}" for i, c in enumerate(dict.fromkeys([*kept, text]))}
     has_letter: Column = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text).alias("_text"), has_letter.alias("_letters"))
+    rows = docs.select(*[F.col(f"`{c}`").alias(i) for c, i in inner.items()], has_letter.alias("letters"))
     return rows.mapInArrow(identify, ", ".join([*fields, "lang_pred string", "score double", "agreement double"]))
 
 
