@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SHARD_VECTORS = 10_000
 DEGREE = 32
-BEAM = 64
+BEAM = 128
 ALPHA = 1.2
 BATCH = 512
 

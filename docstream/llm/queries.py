@@ -46,7 +46,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every page's url by the block and allow rules."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES).drop("url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
