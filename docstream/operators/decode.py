@@ -120,9 +120,13 @@ def decode(
     keep: tuple[str, ...] = ("seq", "partition_key", "arrival_ts"),
     batch_no: bool = True,
     supplied: bool = False,
+    copies_first: bool = False,
 ) -> DataFrame:
     """Valid records with typed fields.
 
+    Copies are removed after parsing, which shuffles only the columns somebody reads. A
+    caller that reads all of them asks for ``copies_first``: the payload is then the smaller.
+
     Output columns: ``keep`` envelope columns, ``batch_no`` (if asked), the spec's
     fields in order, and ``supplied`` (sorted profile fields the payload contains,
     null-valued ones included) when ``supplied`` is true.
@@ -132,9 +136,9 @@ def decode(
     front = [F.col(c) for c in dict.fromkeys([*keep, "seq"])]
     front += [batch_number("arrival_ts").alias("batch_no")] if batch_no else []
     out = [*names, *spec.names, *(["supplied"] if supplied else [])]
-    # Payloads are shorter than all their typed fields with the types' overhead, so copies go before parsing.
-    stream = distinct_records(stream) if dedup else stream
-    return _typed(with_payload(stream), spec, front, obj, False, supplied).where("valid").select(*out)
+    if dedup and copies_first:
+        stream, dedup = distinct_records(stream), False
+    return _typed(with_payload(stream), spec, front, obj, dedup, supplied).where("valid").select(*out)
 
 
 def _typed(parsed: DataFrame, spec: RecordSpec, front: list[Column], obj: Column, dedup: bool, supplied: bool) -> DataFrame:

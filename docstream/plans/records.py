@@ -28,7 +28,7 @@ def quarantine(spark: SparkSession, tables: str, stream: str) -> DataFrame:
 def order_payload_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Typed order records, one per distinct seq with a JSON-object payload; the rest goes to quarantine."""
     quarantine(spark, tables, "order")
-    return I.orders(spark, tables).select(*ORDER_DECODE_COLUMNS)
+    return I.orders(spark, tables, copies_first=True).select(*ORDER_DECODE_COLUMNS)
 
 
 ORDER_PAYLOAD_DECODE_SQL = f"SELECT {', '.join(ORDER_DECODE_COLUMNS)} FROM ({S.ORDER_RECORDS})"
@@ -39,7 +39,7 @@ CUSTOMER_DECODE_COLUMNS = ["seq", "arrival_ts", "customer_id", "customer_name",
 def customer_payload_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Typed customer records with the sorted list of profile fields each one supplied; what isn't one goes to quarantine."""
     quarantine(spark, tables, "customer")
-    return I.customers(spark, tables).select(*CUSTOMER_DECODE_COLUMNS)
+    return I.customers(spark, tables, copies_first=True).select(*CUSTOMER_DECODE_COLUMNS)
 
 
 CUSTOMER_PAYLOAD_DECODE_SQL = f"SELECT {', '.join(CUSTOMER_DECODE_COLUMNS)} FROM ({S.CUSTOMER_RECORDS})"
