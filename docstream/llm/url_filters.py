@@ -102,10 +102,9 @@ def with_url_parts(pages: DataFrame, url: str = "url") -> DataFrame:
     return pages.withColumns({"path": F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1), "host": host})
 
 
-def _candidate_keys(lengths: list[int]) -> Column:
-    """Every key that a rule fitting this host and path could have, the longest first."""
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def _candidate_keys(lengths: list[int], labels: int) -> Column:
+    """Every key that a rule of up to ``labels`` labels fitting this host and path could have, the longest first."""
+    suffixes = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, labels + 1)]))
     prefixes = F.array_compact(F.array(*[F.when(F.length("path") >= n, F.left("path", F.lit(n))) for n in lengths]))
     keys = F.flatten(F.transform(suffixes, lambda host: F.transform(prefixes, lambda path: F.concat(host, path))))
     ranked = F.transform(keys, lambda key: F.struct((-F.length(key)).alias("rank"), key.alias("key")))
@@ -117,18 +116,20 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", default: s
 
     A url that no rule fits, or that is null or malformed, has a null ``rule`` and the
     ``default`` verdict. Equal urls are judged alike; columns named like added ones are
-    replaced. Two rules for one key are refused if their actions differ.
+    replaced, all others kept. Two rules for one key are refused if their actions differ.
+    The filters grow with ``rules`` alone, by a few bytes a rule, whatever the table's size.
     """
     spark = pages.sparkSession
     actions = {rule.key: rule.action for rule in rules}
     if any(actions[rule.key] != rule.action or rule.action not in ACTIONS for rule in rules):
         raise ValueError("each key needs one action, block or allow")
     lengths = sorted({len(rule.path) for rule in rules})
+    labels = max((rule.host.count(".") + 1 for rule in rules), default=0)
     parts = with_url_parts(pages.drop("rule", "verdict"), url)
     if not lengths:
         return parts.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
     path = new_work_dir(spark, "url-keys")
-    parts.select(F.explode(_candidate_keys(lengths)).alias("key")).distinct().write.parquet(path)
+    parts.select(F.explode(_candidate_keys(lengths, labels)).alias("key")).distinct().write.parquet(path)
     universe = spark.read.parquet(path)
     cascades = {}
     for action in ACTIONS:
@@ -141,10 +142,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", default: s
             choice = choice.when(is_listed(levels, key), F.lit(action)) if levels else choice
         return F.struct(key.alias("rule"), choice.alias("verdict"))
 
-    hits = F.filter(F.transform(_candidate_keys(lengths), decided), lambda hit: hit["verdict"].isNotNull())
-    hit = F.get(hits, F.lit(0))
-    return parts.withColumn("_hit", hit).select(
-        *[F.col(f"`{c}`") for c in parts.columns],
-        F.col("_hit.rule").alias("rule"),
-        F.coalesce("_hit.verdict", F.lit(default)).alias("verdict"),
+    hits = F.filter(F.transform(_candidate_keys(lengths, labels), decided), lambda hit: hit["verdict"].isNotNull())
+    # Inside, the columns have numbers for names, which can't clash.
+    numbered = parts.select(*[F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(parts.columns)], F.get(hits, F.lit(0)).alias("hit"))
+    return numbered.select(
+        *[F.col(str(i)).alias(c) for i, c in enumerate(parts.columns)],
+        F.col("hit.rule").alias("rule"),
+        F.coalesce("hit.verdict", F.lit(default)).alias("verdict"),
     )

@@ -26,6 +26,14 @@ def test_the_longest_rule_wins(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_urls_with_very_many_dots_and_clashing_columns(spark):
+    urls = ["http://" + "a." * 20_000 + "net/x", "http://" + "." * 20_000, "http://net.", "http://b.a.net/"]
+    pages = spark.createDataFrame([(url, i, "kept") for i, url in enumerate(urls)], "url string, hit int, _hit string")
+    judged = judge_urls(pages, [Rule("block", "a.net"), Rule("block", "net", "/x")]).orderBy("hit")
+    assert judged.columns == ["url", "hit", "_hit", "path", "host", "rule", "verdict"]
+    assert [(r["_hit"], r["rule"]) for r in judged.collect()] == [("kept", "a.net/"), ("kept", None), ("kept", None), ("kept", "a.net/")]
+
+
 def test_a_cascade_is_exact_over_its_universe(spark):
     universe = spark.range(20000).selectExpr("cast(id as string) as key")
     levels = build_cascade(universe.where("cast(key as int) % 37 = 0"), universe)
