@@ -10,8 +10,8 @@ only the branches that differ. A fingerprint is one line of text:
 
 with 32, 8 and 6 hexadecimal digits for the root, a paragraph and a leaf. Long sentences
 are cut at places that their characters choose, so an edit changes only the leaves around
-it. Texts of up to 400 characters add ``;`` and finer leaves of up to three characters, for
-comparison with texts that share no whole sentence.
+it. Texts of up to 400 characters add ``;`` and finer leaves of up to three characters, by
+which two such texts are compared, as they have too few sentences.
 """
 
 from __future__ import annotations
@@ -82,21 +82,21 @@ def _fine_leaves(print_: str) -> Counter:
 
 
 def likeness(a: str, b: str) -> float:
-    """The share of sentences that two texts have in common, 0 to 1; 1 for equal roots.
+    """The share of leaves that two texts have in common, 0 to 1; 1 for equal roots.
 
+    Two short texts are compared by their finer leaves, all others by their sentences.
     Paragraphs with equal digests count as a whole; only the others' leaves are compared.
-    Short texts without a common sentence are compared by their finer leaves.
     """
     if a[:32] == b[:32]:
         return 1.0
+    ours, theirs = _fine_leaves(a), _fine_leaves(b)
+    if ours and theirs:
+        return 2 * (ours & theirs).total() / (ours.total() + theirs.total())
     ours, theirs = Counter(_paragraphs(a)), Counter(_paragraphs(b))
     size = lambda paragraphs: sum(n * (len(p) - 9) // LEAF for p, n in paragraphs.items())
     total, common = size(ours) + size(theirs), size(ours & theirs)
     leaves = lambda paragraphs: Counter(p[i : i + LEAF] for p in paragraphs.elements() for i in range(9, len(p), LEAF))
     common += (leaves(ours - theirs) & leaves(theirs - ours)).total()
-    if not common:
-        ours, theirs = _fine_leaves(a), _fine_leaves(b)
-        total, common = ours.total() + theirs.total(), (ours & theirs).total()
     return min(2 * common / total, 1.0) if total else 0.0
 
 

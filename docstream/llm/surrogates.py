@@ -5,8 +5,9 @@ becomes another address, a phone number keeps its country code and punctuation,
 number stays valid by its check digit, a person keeps title, gender and script. One
 entity has one surrogate throughout the corpus, however it is written, so mentions stay
 linked: numbers go by their digits, addresses by their lower-case form, people by first
-and family name. Names found with a title are also replaced where the same text has them
-without one. Surrogates that two entities would share, or that are somebody's real data in the corpus, are drawn
+and family name. Names found with a title, or after a phrase such as "my name is", are also
+replaced where the same text has them without one; people who are only ever named without
+either are not found. Surrogates that two entities would share, or that are somebody's real data in the corpus, are drawn
 again until all differ. Names and numbers grow with the draws, so none runs out.
 
 Everything runs as DataFrame expressions. A text is cut at its entities, and the pieces
@@ -22,28 +23,45 @@ from pyspark.sql import functions as F
 
 from docstream.session import new_work_dir
 
-TITLES = {"f": ["Mrs.", "Ms.", "Miss", "Frau", "Mme", "Madame", "Sra.", "Señora", "г-жа"], "m": ["Mr.", "Sir", "Herr", "M.", "Monsieur", "Sr.", "Señor", "г-н"]}
+# What stands before a name: titles of women and men, and titles and phrases that leave it open ("n").
+TITLES = {
+    "f": ["Mrs.", "Ms.", "Miss", "Frau", "Mme", "Madame", "Sra.", "Señora", "г-жа", "κυρία", "κα"],
+    "m": ["Mr.", "Sir", "Herr", "M.", "Monsieur", "Sr.", "Señor", "г-н", "κύριος", "κ."],
+    "n": [
+        "Dr.", "Prof.", "my name is", "My name is", "ich heiße", "Ich heiße", "je m'appelle", "Je m'appelle",
+        "me llamo", "Me llamo", "меня зовут", "Меня зовут", "με λένε", "Με λένε",
+    ],
+}
 # First and family names for surrogates, by gender and script.
 NAMES = {
     "f_latin": ["Alma", "Bea", "Cora", "Dina", "Elin", "Fay", "Gina", "Hana", "Ida", "Jana", "Kira", "Lena", "Mina", "Nora", "Olga", "Petra"],
     "m_latin": ["Aron", "Ben", "Carl", "Dan", "Emil", "Finn", "Gus", "Hugo", "Ivan", "Jan", "Karl", "Leo", "Max", "Nils", "Otto", "Paul"],
+    "n_latin": ["Alex", "Ariel", "Charlie", "Chris", "Eli", "Jona", "Kim", "Luca", "Noa", "Remy", "Robin", "Sam", "Sascha", "Toni", "Uli"],
     "f_cyrillic": ["Анна", "Вера", "Дина", "Ева", "Зоя", "Ида", "Кира", "Лия", "Мира", "Нина", "Ольга", "Рая", "Соня", "Тая", "Уля", "Юля"],
     "m_cyrillic": ["Антон", "Борис", "Вадим", "Глеб", "Денис", "Егор", "Захар", "Иван", "Клим", "Лев", "Марк", "Нил", "Олег", "Павел", "Роман", "Семён"],
+    "n_cyrillic": ["Валя", "Женя", "Саша", "Слава", "Шура"],
+    "f_greek": ["Άννα", "Δανάη", "Ελένη", "Ζωή", "Ηρώ", "Θάλεια", "Ίριδα", "Κλειώ", "Λυδία", "Μαρία", "Νίκη", "Ξένια", "Ρέα", "Σοφία", "Φανή", "Χαρά"],
+    "m_greek": ["Άρης", "Γιάννης", "Δήμος", "Ηλίας", "Θάνος", "Κώστας", "Λάμπρος", "Μάνος", "Νίκος", "Ορέστης", "Πέτρος", "Σπύρος", "Τάσος", "Φώτης"],
+    "n_greek": ["Αλέξ", "Κρις"],
 }
 SYLLABLES = {
     "latin": ["bar", "den", "fel", "gor", "hal", "ker", "lin", "mor", "nev", "pol", "ran", "sel", "tam", "vor", "wil", "zan"],
     "cyrillic": ["бар", "ден", "фел", "гор", "хал", "кер", "лин", "мор", "нев", "пол", "ран", "сел", "там", "вор", "вил", "зан"],
+    "greek": ["βαρ", "δεν", "φελ", "γορ", "χαλ", "κερ", "λιν", "μορ", "νεβ", "πολ", "ραν", "σελ", "ταμ", "βορ", "ζιν", "ζαν"],
 }
 GROW_AFTER = 3
+LEAVE_IPV4_AFTER = 64
 _TITLE = "|".join(title.replace(".", r"\.") for titles in TITLES.values() for title in titles)
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
 _LABEL = r"^(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?\"?"
+# An ordinary word after a colon, as in "password: required".
+_PROSE = r"\s?:\s\p{L}\p{Ll}*(?:-\p{Ll}+)*(?![A-Za-z0-9_/+-])"
 # Country codes, none of which begins another.
 _COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 _CARD = r"[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3}\b"
 PATTERNS = {
     "email": r"[\p{L}0-9._%+-]{1,64}@[\p{L}0-9-]{1,63}(?:\.[\p{L}0-9-]{1,63}){1,8}",
-    "secret": r"(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?\"?[A-Za-z0-9_/+-]{8,200}\"?|AKIA[A-Z0-9]{16}|(?:ghp_|sk-)[A-Za-z0-9]{20,200}",
+    "secret": rf"(?i:password|passwd|secret|token|api_?key)(?!{_PROSE})" r"\s?[=:]\s?\"?[A-Za-z0-9_/+-]{8,200}\"?|AKIA[A-Z0-9]{16}|(?:ghp_|sk-)[A-Za-z0-9]{20,200}",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}\b",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}\b|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b|\b[0-9]{3}-[0-9]{3}-[0-9]{4}\b",
     # With the groups of digits that follow, as a card may begin at any of them.
@@ -85,7 +103,7 @@ def _identities(entity: Column, kind: Column, role: Column) -> Column:
     """What an entity is apart from its format, as structs of ``kind`` and ``id``: two for a first and a family name.
 
     Other numbers that look like cards have none.
-    ``role`` says what a name without a title is: "family", or "f" or "m" for a woman's or man's first name.
+    ``role`` says what a name without a title is: "family", or "f", "m" or "n" for a woman's, a man's or anybody's first name.
     """
     digits = F.regexp_replace(entity, "[^0-9]", "")
     one = (
@@ -100,7 +118,7 @@ def _identities(entity: Column, kind: Column, role: Column) -> Column:
     part = lambda kind, id_: F.struct(kind.alias("kind"), id_.alias("id"))
     title = F.regexp_extract(entity, rf"^({_TITLE}) ", 1)
     names = F.split(F.lower(F.regexp_replace(entity, rf"^(?:{_TITLE}) ", "")), " ")
-    sex = F.when(title.isin(TITLES["f"]), "f").otherwise("m")
+    sex = F.when(title.isin(TITLES["f"]), "f").when(title.isin(TITLES["m"]), "m").otherwise("n")
     family = part(F.lit("family"), F.element_at(names, -1))
     person = (
         F.when(role != "", F.array(part(role, names[0])))
@@ -159,18 +177,23 @@ def with_surrogates(identities: DataFrame, key: str, attempt: int) -> DataFrame:
 def _surrogate(id_: Column, kind: Column, noise: Column, stream: Column, digits: Column, attempt: int) -> Column:
     # The first draws keep the length of numbers; later ones add digits, as short forms have few numbers.
     grown = F.concat(id_, F.lit("0" * (attempt // GROW_AFTER)))
-    cyrillic = id_.rlike(r"\p{IsCyrillic}")
-    alphabet = lambda latin, other: F.when(cyrillic, other).otherwise(latin)
-    syllables = [alphabet(_pick(SYLLABLES["latin"], stream, at), _pick(SYLLABLES["cyrillic"], stream, at)) for at in range(7, 31 + 6 * min(attempt, 36), 6)]
-    first = {sex: alphabet(_pick(NAMES[f"{sex}_latin"], noise, 1), _pick(NAMES[f"{sex}_cyrillic"], noise, 1)) for sex in ("f", "m")}
+    cyrillic, greek = id_.rlike(r"\p{IsCyrillic}"), id_.rlike(r"\p{IsGreek}")
+
+    def pick(choices: dict[str, list[str]], source: Column, at: int) -> Column:
+        own = {script: _pick(choices[script], source, at) for script in SYLLABLES}
+        return F.when(cyrillic, own["cyrillic"]).when(greek, own["greek"]).otherwise(own["latin"])
+
+    syllables = [pick(SYLLABLES, stream, at) for at in range(7, 31 + 6 * min(attempt, 36), 6)]
+    first = {sex: pick({script: NAMES[f"{sex}_{script}"] for script in SYLLABLES}, noise, 1) for sex in TITLES}
     first = {sex: F.lower(F.concat(name, *syllables[4:])) for sex, name in first.items()}
     email = F.concat(
-        F.lower(F.when(cyrillic, F.lit("user")).otherwise(_pick(NAMES["f_latin"] + NAMES["m_latin"], noise, 1))),
+        F.lower(F.when(cyrillic | greek, F.lit("user")).otherwise(_pick(NAMES["f_latin"] + NAMES["m_latin"], noise, 1))),
         F.lit("."), F.substring(noise, 8, 12), F.lit("@mail.invalid"),
     )
-    # Addresses of the reserved block 240.0.0.0/4 belong to nobody.
-    ip = F.concat_ws(".", (_number(noise, 19, 16) + 240).cast("string"), *[_number(noise, at, 256).cast("string") for at in (1, 7, 13)])
-    if attempt >= GROW_AFTER:  # nor do those of 2001:db8::/32, of which there are far more
+    # Addresses of the reserved block 240.0.0.0/4 belong to nobody; later draws take any that the corpus doesn't have.
+    block = _number(noise, 19, 16) + 240 if attempt < GROW_AFTER else _number(noise, 19, 256)
+    ip = F.concat_ws(".", block.cast("string"), *[_number(noise, at, 256).cast("string") for at in (1, 7, 13)])
+    if attempt >= LEAVE_IPV4_AFTER:  # only a corpus with nearly all IPv4 addresses comes here
         ip = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(noise, at, 4) for at in range(1, 25, 4)])
     length = lambda pattern: F.length(F.regexp_extract(id_, pattern, 0))
     return (
@@ -178,6 +201,7 @@ def _surrogate(id_: Column, kind: Column, noise: Column, stream: Column, digits:
         .when(kind == "family", F.concat(*syllables))
         .when(kind == "f", first["f"])
         .when(kind == "m", first["m"])
+        .when(kind == "n", first["n"])
         .when(kind == "ip", ip)
         .when(kind == "card", F.concat(digits, _check_digit(digits)))
         .when(kind == "phone", _same_form(grown, stream, length(_COUNTRY)))
@@ -233,15 +257,15 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         if open_.isEmpty():
             break
         attempt += 1
-    is_first = F.col("kind").isin("f", "m")
+    is_first = F.col("kind").isin(*TITLES)
     new = [F.max(F.when(is_first if first else ~is_first, F.col("surrogate"))) for first in (False, True)]
     cards = F.sort_array(F.collect_list(F.when(F.col("kind") == "card", F.struct("id", "surrogate"))))
     both = parts.join(reduce(DataFrame.unionByName, done), ["kind", "id"]).groupBy("entity", "role", "_kind").agg(new[0].alias("_new"), new[1].alias("_first"), cards.alias("_cards"))
     return both.select("entity", "role", _in_format(entity, kind, F.col("_new"), F.col("_first"), F.col("_cards")).alias("surrogate"))
 
 
-def _titled_names(found: Column) -> tuple[Column, Column, Column]:
-    """The family names, women's and men's first names of the entities that are persons with a title."""
+def _titled_names(found: Column) -> dict[str, Column]:
+    """The family names and, by gender, the first names of the entities that are persons with a title."""
     def names(titles: list[str], first: bool) -> Column:
         title = "|".join(title.replace(".", r"\.") for title in titles)
         pattern = rf"^(?:{title}) {_NAME}{' ' + _NAME if first else ''}"
@@ -249,14 +273,16 @@ def _titled_names(found: Column) -> tuple[Column, Column, Column]:
         bare = F.transform(people, lambda entity: F.split(F.regexp_replace(entity, rf"^(?:{title}) ", ""), " "))
         return F.array_distinct(F.transform(bare, lambda words: words[0] if first else F.element_at(words, -1)))
 
-    return names(TITLES["f"] + TITLES["m"], False), names(TITLES["f"], True), names(TITLES["m"], True)
+    return {"family": names(sum(TITLES.values(), []), False)} | {sex: names(titles, True) for sex, titles in TITLES.items()}
 
 
 def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
     """Replace every entity in every whole text; all other characters, columns and rows stay.
 
     ``count`` names a column to add with the number of entities replaced. Null texts stay
-    null, with 0 entities. Repeated rows and equal texts are changed alike. ``docs`` must
+    null, with 0 entities. Repeated rows and equal texts are changed alike; other columns may
+    have any name. A secret that is an ordinary word after a colon and a blank stays, as most
+    such words are prose. ``docs`` must
     give the same rows each time it is read.
     """
     spark = docs.sparkSession
@@ -265,17 +291,17 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str |
     row = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.col(text), F.lit(1)).alias("b"))
     path = new_work_dir(spark, "entities")
     mentions = docs.select(row.alias("_row"), F.col(text).alias("_text"), found.alias("_found")).where(F.size("_found") > 0)
-    family, women, men = _titled_names(F.col("_found"))
-    mentions = mentions.withColumns({"_family": family, "_women": women, "_men": men})
+    mentions = mentions.withColumns({f"_{part}": names for part, names in _titled_names(F.col("_found")).items()})
     # Longer names first, as one may begin another.
-    names = F.array_join(F.sort_array(F.array_distinct(F.concat("_family", "_women", "_men")), asc=False), "|")
+    names = F.array_join(F.sort_array(F.array_distinct(F.concat("_family", "_f", "_m", "_n")), asc=False), "|")
     names = F.when(F.size("_family") > 0, F.concat(F.lit(r"|(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))).otherwise("")
     again = F.regexp_extract_all(F.col("_text"), F.concat(F.lit(f"({ENTITY}"), F.col("_names"), F.lit(")")), F.lit(1))
     role = lambda entity: (
         F.when(~entity.rlike(f"^{_NAME}$"), "")
         .when(F.array_contains("_family", entity), "family")
-        .when(F.array_contains("_women", entity), "f")
-        .otherwise("m")
+        .when(F.array_contains("_f", entity), "f")
+        .when(F.array_contains("_m", entity), "m")
+        .otherwise("n")
     )
     roles = F.transform(F.col("_found"), lambda entity: F.struct(entity.alias("entity"), F.when(F.col("_names") == "", "").otherwise(role(entity)).alias("role")))
     mentions = mentions.withColumn("_names", names).withColumn("_found", F.when(F.col("_names") == "", F.col("_found")).otherwise(again))
@@ -286,11 +312,14 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str |
     pairs = mentions.join(assign_surrogates(mentions, key), ["entity", "role"], "left")
     ordered = F.array_sort(F.collect_list(F.struct("_at", F.coalesce("surrogate", "entity").alias("surrogate"))))
     changes = pairs.groupBy("_row").agg(F.transform(ordered, lambda pair: pair["surrogate"]).alias("_new"), F.max("_names").alias("_names"), F.count("surrogate").cast("int").alias("_count"))
-    pieces = F.split(F.col(text), F.concat(F.lit(ENTITY), F.col("_names")), -1)
+    kept = [c for c in docs.columns if c != count]
+    own = F.col(str(kept.index(text)))
+    pieces = F.split(own, F.concat(F.lit(ENTITY), F.col("_names")), -1)
     woven = F.zip_with(pieces, F.col("_new"), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
-    changed = F.when(F.col("_new").isNull(), F.col(text)).otherwise(F.array_join(woven, ""))
-    joined = docs.withColumn("_row", row).join(changes, "_row", "left")
-    columns = [changed.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != count]
+    changed = F.when(F.col("_new").isNull(), own).otherwise(F.array_join(woven, ""))
+    # Beside the changes, the columns have numbers for names, which can't clash.
+    numbered = docs.select(row.alias("_row"), *[F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(kept)])
+    columns = [(changed if c == text else F.col(str(i))).alias(c) for i, c in enumerate(kept)]
     if count:
         columns.append(F.coalesce("_count", F.lit(0)).alias(count))
-    return joined.select(*columns)
+    return numbered.join(changes, "_row", "left").select(*columns)

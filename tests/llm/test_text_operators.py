@@ -202,6 +202,26 @@ def test_surrogates_never_run_out(spark):
     assert len(set(found)) == len(texts) and not set(found) & set(texts)
 
 
+def test_detected_entities_of_a_labelled_set(spark):
+    # Made-up texts; what stands in square brackets is personal, the rest is not.
+    marked = [
+        "[Dr. Ada Moor] wrote to [κ. Νίκος Παππάς].", "Hello, [my name is Ian Poe]. Ask for [Ian].", "[Меня зовут Пётр Лужин] и всё.",
+        "password: required, Token: well-known value", "[password: hunter22x] and [secret=sunshine]", "Call [+49 30 1234567] or [(555) 555-0100]",
+        "Version 1.2.3, order 4111 1111 1111 1112, 2024-01-02", "Host [192.168.3.4], id [123-45-6789]", "Dear Customer, Main Street is closed.",
+    ]
+    texts = [re.sub(r"[\[\]]", "", text) for text in marked]
+    docs = spark.createDataFrame([(i, text, "a", "b") for i, text in enumerate(texts)], "_row int, text string, _new string, _names string")
+    found = replace_entities(docs, "key", count="n").orderBy("_row").collect()
+    for text, row in zip(marked, found, strict=True):
+        parts = re.split(r"\[.*?\]", text)
+        assert re.fullmatch(".+".join(map(re.escape, parts)), row["text"]), row["text"]
+        assert row["n"] == len(parts) - 1 and (row["_new"], row["_names"]) == ("a", "b")
+        assert not any(entity in row["text"] for entity in re.findall(r"\[(.*?)\]", text))
+    assert re.fullmatch(r"Dr\. [A-Za-z]+ [A-Za-z]+ wrote to κ\. [Ͱ-Ͽ]+ [Ͱ-Ͽ]+\.", found[0]["text"])
+    name = re.fullmatch(r"Hello, my name is (\w+) \w+\. Ask for (\w+)\.", found[1]["text"])
+    assert name[1] == name[2]
+
+
 def test_surrogate_names_grow_with_the_draws(spark):
     people = spark.createDataFrame([("family", "poe")], "kind string, id string")
     first, later = (with_surrogates(people, "key", attempt).first()["surrogate"] for attempt in (0, 2))
@@ -209,7 +229,8 @@ def test_surrogate_names_grow_with_the_draws(spark):
 
 
 def test_fingerprints_locate_edits(docs):
-    old = "First line. Second one.\nThird line.\n\nA new section. Its end."
+    rest = " and some more words" * 7
+    old = f"First line{rest}. Second one.\nThird line{rest}.\n\nA new section{rest}. Its end."
     new = old.replace("Third", "Other")
     assert likeness(fingerprint(old), fingerprint(old)) == 1 and likeness(fingerprint(old), fingerprint("zz")) == 0
     assert changed_branches(fingerprint(old), fingerprint(new)) == [(0, 1)]
@@ -218,6 +239,11 @@ def test_fingerprints_locate_edits(docs):
     assert prints.count() == prints.select("text").distinct().count() == prints.select("print").distinct().count()
 
 
+def test_a_shared_sentence_makes_short_texts_no_less_alike():
+    old, new = "One short line of text", "One short line of talk"
+    assert likeness(fingerprint(f"{old}. Yes."), fingerprint(f"{new}. Yes.")) >= likeness(fingerprint(old), fingerprint(new))
+
+
 def test_fingerprints_of_short_and_unpunctuated_texts():
     assert likeness(fingerprint("One short line of text"), fingerprint("One short line of talk")) > 0.7
     assert likeness(fingerprint("abcd"), fingerprint("abcx")) == 0.5
