@@ -78,7 +78,7 @@ FROM order_archive WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 def extract_nested_order_ids(spark: SparkSession, tables: str) -> DataFrame:
     """The order ids held in each nested document, in element order, plus distinct id count."""
-    docs = nest_orders(I.order_archive(spark, tables))
+    docs = nest(I.order_archive(spark, tables), "customer_id", ["order_id"], "orders")
     ids = F.transform("orders", lambda e: e["order_id"])
     return docs.select(
         "_id",

@@ -29,15 +29,12 @@ def batch_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Landed rows, distinct records and valid records per stream and 100-second batch."""
 
     def per_stream(landed: DataFrame) -> DataFrame:
-        copies = landed.groupBy("seq").agg(
-            F.count("*").alias("copies"), F.first("arrival_ts").alias("arrival_ts"), F.first("data").alias("data")
-        )
+        # Payloads are judged where they are read, so that only numbers are shuffled.
+        valid = P.parse_payload(F.col("data")).isNotNull().cast("int")
+        rows = landed.select("seq", batch_number("arrival_ts").alias("batch_no"), valid.alias("valid"))
         return (
-            copies.select(
-                batch_number("arrival_ts").alias("batch_no"),
-                "copies",
-                P.parse_payload(F.col("data")).isNotNull().cast("int").alias("valid"),
-            )
+            rows.groupBy("seq")
+            .agg(F.count("*").alias("copies"), F.min("batch_no").alias("batch_no"), F.max("valid").alias("valid"))
             .groupBy("batch_no")
             .agg(
                 F.sum("copies").alias("n_rows"),

@@ -78,11 +78,13 @@ def publish(
     """Write keyed records as a partitioned stream log and return what was written.
 
     ``part = pmod(hash(key), partitions)`` so all records of a key share one
-    partition; inside a partition records are written in ``seq`` order.
+    partition; inside a partition records are written in ``seq`` order. The number of
+    write tasks follows from the data: a large partition, such as that of a very common
+    key, is cut into segments, files whose names sort in ``seq`` order.
     """
     keyed = df.withColumn("part", F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int"))
     (
-        keyed.repartition(partitions, "part")
+        keyed.repartitionByRange("part", seq)
         .sortWithinPartitions("part", seq)
         .write.mode("overwrite")
         .partitionBy("part")

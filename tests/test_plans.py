@@ -38,6 +38,12 @@ def test_decode_reads_only_needed_columns(spark, small):
     assert "ReadSchema: struct<seq:bigint>" in plan
 
 
+def test_counting_and_extracting_shuffle_only_what_they_return(spark, small):
+    assert "SortAggregate" not in _plan(reports.batch_row_counts(spark, small))  # no payload in an aggregate
+    plan = _plan(documents.extract_nested_order_ids(spark, small))
+    assert "ReadSchema: struct<customer_id:bigint,order_id:bigint>" in plan
+
+
 def test_history_plan_does_not_grow_with_batches(spark):
     """The order job re-reads its history each batch instead of stacking unions."""
     job, sizes = J.OrderJob(J.Layout(new_work_dir(spark, "plan-size"))), []

@@ -4,6 +4,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from docstream.plans import documents, inputs, records
+from docstream.session import new_work_dir
+from docstream.sources.streams import publish
 from tests.compare import spark_rows
 
 ORDER_FIELDS = ["customer_id", "order_id", "product_name", "quantity", "price"]
@@ -41,6 +43,18 @@ def test_published_records_keep_keys_together_in_seq_order(spark, odd):
     assert ordered.where(F.col("lo") <= F.col("prev_hi")).count() == 0
 
 
+def test_a_common_keys_records_are_published_by_several_tasks_in_order(spark):
+    rows = spark.range(4000).selectExpr("id AS seq", "if(id % 10 = 0, cast(id as string), 'common') AS k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as for data too large to merge
+    try:
+        published = publish(rows, key="k", seq="seq", partitions=4, path=new_work_dir(spark, "segments"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    segments = published.where("k = 'common'").groupBy(F.input_file_name().alias("file")).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    segments = segments.orderBy("file").collect()
+    assert len(segments) > 2 and all(a["hi"] < b["lo"] for a, b in zip(segments, segments[1:]))
+
+
 def test_exported_json_documents_round_trip(spark, small):
     exported = documents.document_json_export(spark, small)
     final = documents.final_documents(spark, small).drop("n_orders")
