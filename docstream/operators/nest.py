@@ -188,3 +188,25 @@ def number_children(
     offsets = counts.select("_part", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = local.join(offsets, ["_part", key])
     return numbered.select(key, (F.col("_offset") + F.col("_local")).cast("bigint").alias("position"), *fields)
+
+
+def nest_in_buckets(
+    df: DataFrame,
+    key: str = "customer_id",
+    fields: Sequence[str] = ORDER_ELEMENT,
+    into: str = "orders",
+    *,
+    size: int,
+    to: str = "_id",
+    count_as: str = "n_orders",
+) -> DataFrame:
+    """The array of :func:`nest` cut into rows of ``size`` elements, numbered by ``bucket`` from 0.
+
+    Only a key's last bucket may hold fewer. No task ever holds more of a key than a
+    range of its sorted rows, so arrays of any length can be stored.
+    """
+    numbered = number_children(df, key, fields)
+    bucket = F.floor(F.col("position") / size).cast("bigint").alias("bucket")
+    elements = F.sort_array(F.collect_list(F.struct(*fields))).alias(into)
+    buckets = numbered.groupBy(F.col(key).alias(to), bucket).agg(elements)
+    return buckets.select(to, "bucket", F.size(into).cast("bigint").alias(count_as), into)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docstream.operators.decode import ARCHIVED_PROFILE, CUSTOMER_RECORD, ORDER_ELEMENT
-from docstream.operators.merge import assemble, field_patches, merge_documents
-from docstream.operators.nest import nest, number_children
+from docstream.operators.merge import assemble, field_patches, merge_documents, supplied_array
+from docstream.operators.nest import nest, nest_in_buckets, number_children
 from docstream.plans import inputs as I
 from docstream.plans import sql_parts as S
 from docstream.session import new_work_dir
@@ -222,3 +222,73 @@ SELECT customer_id AS _id,
        order_id, product_name, quantity, price
 FROM e WHERE customer_id IS NOT NULL
 """
+
+
+def bucketed_order_documents(spark: SparkSession, tables: str, size: int = 500) -> DataFrame:
+    """Every customer's orders as documents of at most ``size`` orders, published as a new version.
+
+    For databases that limit the size of a document. A customer's buckets in order are the whole array.
+    """
+    root = new_work_dir(spark, "order-buckets")
+    write_version(nest_in_buckets(I.order_elements(spark, tables), size=size), root)
+    return read_latest(spark, root)
+
+
+BUCKETED_ORDER_DOCUMENTS_SQL = f"""
+WITH e AS ({EXPLODED_ORDER_DOCUMENTS_SQL})
+SELECT _id, position // 500 AS bucket, count(*) AS n_orders, {S.NESTED_ARRAY} AS orders FROM e GROUP BY 1, 2
+"""
+
+
+def documents_changed_between_batches(spark: SparkSession, tables: str, first: int = 12000, second: int = 18000) -> DataFrame:
+    """Customers whose document differs between the collection as of two arrival batches, with the changed fields.
+
+    Changes that the second batch has undone don't count; any new order changes ``orders``. Both
+    states come from one pass over the records, with running maxima instead of two collections.
+    """
+    old = F.col("batch_no") <= first
+    records = I.customers(spark, tables, last=second).where(F.col("customer_id").isNotNull())
+    newest = []
+    for f in PROFILE:
+        value = F.when(F.array_contains("supplied", f), F.struct("seq", F.col(f).alias("value")))
+        newest += [F.max(F.when(old, value)).alias(f"_old_{f}"), F.max(value).alias(f"_new_{f}")]
+    streamed = records.groupBy(F.col("customer_id").alias("_id")).agg(*newest, F.max(old).alias("_profile_known"))
+    archived = I.archived_profiles(spark, tables).withColumns({"loyalty_tier": F.lit(None).cast("string"), "_archived": F.lit(True)})
+
+    lines = I.orders(spark, tables, last=second).select("customer_id", old.alias("_old"))
+    lines = I.order_archive(spark, tables).select("customer_id", F.lit(True).alias("_old")).unionByName(lines)
+    lines = lines.where(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias("_id"))
+    orders = lines.agg(F.max("_old").alias("_orders_known"), F.max(~F.col("_old")).alias("_ordered"))
+
+    joined = archived.join(streamed, "_id", "full").join(orders, "_id", "full")
+    changed = {"orders": F.coalesce("_ordered", F.lit(False))}
+    for f in PROFILE:
+        before, after = [F.when(F.col(c).isNotNull(), F.col(c)["value"]).otherwise(F.col(f)) for c in (f"_old_{f}", f"_new_{f}")]
+        changed[f] = ~before.eqNullSafe(after)
+    known = F.coalesce("_archived", F.lit(False)) | F.coalesce("_profile_known", F.lit(False)) | F.coalesce("_orders_known", F.lit(False))
+    return joined.select("_id", (~known).alias("is_new"), supplied_array(changed).alias("changed")).where("is_new OR size(changed) > 0")
+
+
+def _state_sql(batch: int) -> str:
+    """Documents as of an arrival batch, with the number of orders standing for the array."""
+    fields = ", ".join(
+        f"CASE WHEN bool_or(has_{f}) THEN {S.latest_supplied(f)} ELSE any_value({'NULL' if f == 'loyalty_tier' else 'a.' + f}) END AS {f}"
+        for f in PROFILE
+    ).replace("arg_max_null(", "arg_max_null(c.")
+    return f"""
+SELECT _id, customer_name, email_id, country_id, loyalty_tier, n AS orders FROM (
+  SELECT coalesce(a._id, c.customer_id) AS _id, {fields}
+  FROM a FULL JOIN (SELECT * FROM c WHERE customer_id IS NOT NULL AND batch_no <= {batch}) c ON a._id = c.customer_id GROUP BY 1)
+FULL JOIN (SELECT customer_id AS _id, count(*) AS n FROM (
+    SELECT customer_id FROM order_archive UNION ALL SELECT customer_id FROM r WHERE batch_no <= {batch})
+  WHERE customer_id IS NOT NULL GROUP BY 1) USING (_id)"""
+
+
+_CHANGED_SQL = ", ".join(f"CASE WHEN x.{f} IS DISTINCT FROM y.{f} THEN '{f}' END" for f in sorted([*PROFILE, "orders"]))
+DOCUMENTS_CHANGED_BETWEEN_BATCHES_SQL = f"""
+WITH a AS ({S.ARCHIVED_PROFILES}), c AS ({S.CUSTOMER_RECORDS}), r AS ({S.ORDER_RECORDS}),
+x AS ({_state_sql(12000)}), y AS ({_state_sql(18000)}),
+d AS (SELECT y._id, x._id IS NULL AS is_new, list_filter([{_CHANGED_SQL}], lambda f: f IS NOT NULL) AS changed
+      FROM y LEFT JOIN x ON x._id = y._id)
+SELECT * FROM d WHERE is_new OR len(changed) > 0
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from docstream.plans import documents, fixtures, history, records, reports
+from docstream.plans import documents, fixtures, history, records, reports, sales
 from docstream.session import new_work_dir
 from docstream.streaming import jobs as J
 
@@ -12,10 +12,10 @@ def _plan(df) -> str:
 
 
 # Queries that only read; those that write archives or run streams are covered elsewhere.
-WRITERS = {"documents_batch_backfill", "document_json_export", "keyed_publish"}
+WRITERS = {"documents_batch_backfill", "document_json_export", "keyed_publish", "bucketed_order_documents"}
 READ_ONLY = [
     getattr(mod, name)
-    for mod in (documents, records, history, reports, fixtures)
+    for mod in (documents, records, history, reports, fixtures, sales)
     for name in sorted(dir(mod))
     if f"{name.upper()}_SQL" in dir(mod) and name not in WRITERS
 ] + [documents.final_documents, reports.approx_distinct_keys_per_day, reports.approx_array_size_quantiles]
