@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # A string holding a decimal number with an optional exponent.
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# A UTC time as producers write it, with an optional fraction of a second.
+UTC_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
 
 _STARTS_OBJECT = r"^\s*\{"
 _ENDS_OBJECT = r"\}\s*$"
@@ -119,6 +121,12 @@ def text_value(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.try_variant_get(value, "$", "string"))
 
 
+def utc_time(text: Column | str) -> Column:
+    """TIMESTAMP from a text like 2026-03-02T10:00:00Z; NULL for other texts and times that don't exist."""
+    text = _col(text)
+    return F.when(text.rlike(UTC_TIME_TEXT), text.try_cast("timestamp"))
+
+
 def integer_field(obj: Column, name: str) -> Column:
     return integer_value(field(obj, name))
 

@@ -143,48 +143,3 @@ def order_archive_scan(spark: SparkSession, tables: str, before: int = 6000) ->
 ORDER_ARCHIVE_SCAN_SQL = """
 SELECT customer_id, order_id, price, product_name, quantity, batch_id FROM order_archive WHERE batch_id < 6000
 """
-
-
-def order_stream_job_inner_join(spark: SparkSession, tables: str) -> DataFrame:
-    """Array sizes the order job leaves when each batch joins history with its records (no dedup).
-
-    With the plain inner join, the last batch that touches key ``k`` emits every
-    history row of ``k`` once per record of ``k`` in that batch. The size follows
-    from per-(key, batch) counts, so the quadratic arrays are never materialized.
-    """
-    per_batch = (
-        I.orders(spark, tables)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "batch_no")
-        .agg(F.count("*").alias("m"))
-    )
-    per_key = per_batch.groupBy("customer_id").agg(
-        F.max("batch_no").alias("last_batch"),
-        F.max_by("m", "batch_no").alias("m_last"),
-        F.sum("m").alias("n_stream"),
-    )
-    archived = (
-        I.order_archive(spark, tables)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("n_archive"))
-    )
-    joined = per_key.join(archived, "customer_id", "left")
-    n_history = (F.col("n_stream") + F.coalesce(F.col("n_archive"), F.lit(0))).cast("bigint")
-    return joined.select(
-        F.col("customer_id").alias("_id"),
-        "last_batch",
-        F.col("m_last").cast("bigint").alias("m_last"),
-        n_history.alias("n_history"),
-        (F.col("m_last") * n_history).cast("bigint").alias("n_elements"),
-    )
-
-
-ORDER_STREAM_JOB_INNER_JOIN_SQL = f"""
-WITH r AS (SELECT customer_id, batch_no, count(*) AS m FROM ({S.ORDER_RECORDS}) WHERE customer_id IS NOT NULL GROUP BY 1, 2),
-k AS (SELECT customer_id, max(batch_no) AS last_batch, arg_max(m, batch_no) AS m_last, sum(m) AS n_stream FROM r GROUP BY 1),
-a AS (SELECT customer_id, count(*) AS n_archive FROM order_archive WHERE customer_id IS NOT NULL GROUP BY 1)
-SELECT k.customer_id AS _id, last_batch, m_last, CAST(n_stream + coalesce(n_archive, 0) AS BIGINT) AS n_history,
-       CAST(m_last * (n_stream + coalesce(n_archive, 0)) AS BIGINT) AS n_elements
-FROM k LEFT JOIN a USING (customer_id)
-"""

@@ -323,17 +323,13 @@ SELECT customer_id AS _id, count(*) AS n_orders, count(DISTINCT order_id) AS n_o
 FROM e WHERE customer_id IS NOT NULL GROUP BY 1
 """
 
-# An order time the late-record report accepts: ISO-8601 UTC with an optional fraction.
-ORDER_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
-
 
 def late_order_records(spark: SparkSession, tables: str, delay_seconds: int = 3600) -> DataFrame:
     """Order records that arrived more than ``delay_seconds`` after their own order time."""
     records = I.orders(spark, tables)
-    ts = F.when(F.col("order_ts").rlike(ORDER_TS_TEXT), F.col("order_ts").try_cast("timestamp"))
     lateness = (F.unix_micros("arrival_ts") - F.unix_micros("_order_ts")) / F.lit(1_000_000.0)
     return (
-        records.withColumn("_order_ts", ts)
+        records.withColumn("_order_ts", P.utc_time("order_ts"))
         .where(F.col("_order_ts").isNotNull())
         .select("seq", "customer_id", "order_id", F.col("_order_ts").alias("order_ts"), "arrival_ts", lateness.alias("lateness_s"))
         .where(F.col("lateness_s") > delay_seconds)
@@ -342,7 +338,7 @@ def late_order_records(spark: SparkSession, tables: str, delay_seconds: int = 36
 
 LATE_ORDER_RECORDS_SQL = f"""
 WITH r AS (SELECT seq, customer_id, order_id, arrival_ts,
-             CASE WHEN regexp_full_match(order_ts, '{ORDER_TS_TEXT[1:-1]}') THEN TRY_CAST(order_ts AS TIMESTAMPTZ) END AS ots
+             CASE WHEN regexp_full_match(order_ts, '{P.UTC_TIME_TEXT[1:-1]}') THEN TRY_CAST(order_ts AS TIMESTAMPTZ) END AS ots
            FROM ({S.ORDER_RECORDS}))
 SELECT seq, customer_id, order_id, ots AS order_ts, arrival_ts,
        (epoch_us(arrival_ts) - epoch_us(ots)) / 1000000.0 AS lateness_s

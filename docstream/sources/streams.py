@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from docstream.functions.batching import BATCH_SECONDS, batch_number
+from docstream.functions.batching import BATCH_SECONDS, batch_number, batch_start
 
 ENVELOPE_SCHEMA = StructType(
     [
@@ -57,6 +57,20 @@ def stage_replay(landed: DataFrame, path: str, *, batches_per_file: int = 864) -
     return path
 
 
+def stage_in_order(landed: DataFrame, path: str, *, batches_per_file: int) -> str:
+    """Like :func:`stage_replay` with exactly one file for each group, written one after the other.
+
+    A file stream reads the oldest file first, so micro-batches then come in the order of
+    arrival, and an arrival batch is never split. A group must fit one task.
+    """
+    group = F.floor(batch_number("arrival_ts") / F.lit(batches_per_file)).cast("bigint")
+    for (number,) in sorted(landed.select(group).distinct().collect()):
+        first, end = number * batches_per_file, (number + 1) * batches_per_file
+        records = landed.where((F.col("arrival_ts") >= batch_start(first)) & (F.col("arrival_ts") < batch_start(end)))
+        records.select(*ENVELOPE_SCHEMA.fieldNames()).coalesce(1).write.parquet(f"{path}/group={number}")
+    return path
+
+
 def read_replay(spark: SparkSession, path: str, *, files_per_trigger: int = 1) -> DataFrame:
     """Stream the staged files, ``files_per_trigger`` files per micro-batch."""
     return (
@@ -93,4 +107,4 @@ def publish(
     return df.sparkSession.read.parquet(path)
 
 
-__all__ = ["ENVELOPE_SCHEMA", "BATCH_SECONDS", "read_stream", "stage_replay", "read_replay", "publish"]
+__all__ = ["ENVELOPE_SCHEMA", "BATCH_SECONDS", "read_stream", "stage_replay", "stage_in_order", "read_replay", "publish"]
