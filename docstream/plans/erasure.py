@@ -13,6 +13,7 @@ from docstream.functions import payload as P
 from docstream.operators.decode import with_payload
 from docstream.plans import inputs as I
 from docstream.plans.documents import final_documents
+from docstream.session import scratch_root
 from docstream.sources.tables import read_table, table_path
 from docstream.sources.versions import finish_version, new_version, version_path
 
@@ -58,7 +59,9 @@ def erase_customers(spark: SparkSession, tables: str, requests: DataFrame, root:
     are complete and none names an erased customer; see :func:`docstream.sources.versions.latest_path`.
     The receipt has a row for each requested ``_id`` with the number of rows it owned in each table.
     """
-    requests = requests.select("_id").where(F.col("_id").isNotNull()).distinct()
+    # Every table is compared with the requests, often twice; what they come from is read once.
+    scratch_root(spark)
+    requests = requests.select("_id").where(F.col("_id").isNotNull()).distinct().checkpoint()
     version = new_version()
     folder = version_path(root, version)
     for name in ERASED:

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from docstream.functions.batching import STREAM_ORIGIN as AT
 from docstream.plans import erasure
@@ -45,6 +46,19 @@ def test_all_rows_of_a_customer_go_and_a_second_run_finds_none(spark, tables):
     assert {tuple(row) for row in again.collect()} == {(7, 0, 0, 0, 0), (5, 0, 0, 0, 0)}
 
 
+def test_requests_are_worked_out_once(spark, tables):
+    asked = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(key):
+        asked.add(1)
+        return key
+
+    requests = spark.createDataFrame([(7,)], "_id long").select(counted.asNondeterministic()("_id").alias("_id"))
+    assert erasure.erase_customers(spark, tables, requests, new_work_dir(spark, "erased")).count() == 1
+    assert asked.value == 1
+
+
 def test_nothing_is_published_while_a_customer_is_left(spark, tables, monkeypatch):
     root = new_work_dir(spark, "erased")
     monkeypatch.setattr(erasure, "without_customers", lambda rows, requests: rows)
