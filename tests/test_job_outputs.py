@@ -40,6 +40,21 @@ def test_jobs_send_documents_through_a_connector(spark):
     assert sorted(len(r["orders"]) for r in spark.read.parquet(orders).collect()) == [1, 2, 2]
 
 
+def test_arrays_that_a_plain_join_repeats_are_stored_in_parts(spark):
+    """Stored elements grow with the history, not with its product with a batch's records."""
+    layout = J.Layout(new_work_dir(spark, "parts"))
+    job = J.OrderJob(layout, how="inner", part_size=3, partition_by=())
+    batches = [
+        [{"customer_id": 1, "order_id": i} for i in (3, 1, 1, 2, 0)] + [{"customer_id": 2, "order_id": 5}],
+        [{"customer_id": 1, "order_id": 9}, {"customer_id": 1}, {"customer_id": 3, "order_id": 6}, {"order_id": 7}],
+    ]
+    for batch_id in (0, 1, 1):  # the last one is a replay
+        job.handle(_batch(spark, 100 * batch_id, batches[batch_id]), batch_id)
+    assert {r["_id"]: r["n_orders"] for r in J.read_collection(spark, layout).collect()} == {1: 14, 2: 1, 3: 1}
+    parts = {(r["_id"], r["bucket"]): (r["repeats"], [line["order_id"] for line in r["orders"]]) for r in J.read_order_parts(spark, layout).collect()}
+    assert parts == {(1, 0): (2, [None, 0, 1]), (1, 1): (2, [1, 2, 3]), (1, 2): (2, [9]), (2, 0): (1, [5]), (3, 0): (1, [6])}
+
+
 def test_new_fields_reach_archive_and_document(spark):
     layout = J.Layout(new_work_dir(spark, "open"))
     sent = []
