@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docstream.llm.words import document_blocks, flat_bytes
+from docstream.session import limit_text_batches
 
 SEGMENT = 128
 HIDDEN = 8
@@ -199,6 +200,7 @@ def identify_languages(
     0, as is everything when nothing is labelled. Equal texts have equal results. ``keep``
     names the columns to return beside these (default: all); those named alike are replaced.
     """
+    limit_text_batches(docs.sparkSession)
     added = ["lang_pred", "score", "agreement"]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in added]
     fields = [f"`{name}` {kind}" for name, kind in docs.select(*[F.col(f"`{c}`") for c in kept]).dtypes]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docstream.llm.token_counts import encoded_texts, text_encoder
-from docstream.session import new_work_dir
+from docstream.session import limit_text_batches, new_work_dir
 
 PIECES_PER_SHARE = 50_000
 
@@ -37,6 +37,7 @@ def cut_pieces(
     other than the text, and with ``with_ids`` the ``ids`` themselves. A null or empty text
     is one piece that holds ``end_id`` alone.
     """
+    limit_text_batches(docs.sparkSession)
     added = ["piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
     kept = [c for c in docs.columns if c != text and c not in added]
     fields = [f"`{name}` {kind}" for name, kind in docs.select(*[F.col(f"`{c}`") for c in kept]).dtypes]

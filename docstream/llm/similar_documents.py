@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docstream.llm.words import Words, document_blocks, flat_bytes, hash_runs, hash_words, mix
-from docstream.session import new_work_dir
+from docstream.session import limit_text_batches, new_work_dir
 
 WORDS = 5
 BAND = 1.5
@@ -260,6 +260,7 @@ def with_similar_groups(
     missed only if it differs in all; ``math.inf`` rules that out for more shuffled data.
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "similar")
+    limit_text_batches(spark)
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("n_shingles", "component_id")]
     node = F.xxhash64(F.col(text))
     texts = docs.where(F.col(text).isNotNull()).select(node.alias("node"), F.col(text).alias("text"))

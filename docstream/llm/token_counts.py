@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from docstream.session import limit_text_batches
+
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 256
 AGREEING_WORDS = 3
@@ -180,6 +182,7 @@ def with_token_counts(
     replaced, all others stay. ``keep_text=False`` leaves the text column out.
     ``tokenizer_file`` must be readable under the same path on every executor.
     """
+    limit_text_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c != tokens and (keep_text or c != text)]
     fields = [f"`{name}` {kind}" for name, kind in docs.select(*[F.col(f"`{c}`") for c in kept]).dtypes]
 

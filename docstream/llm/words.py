@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(31)
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)

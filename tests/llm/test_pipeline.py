@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from docstream.llm.language import identify_languages
 from docstream.llm.queries import SEQUENCE_TOKENS, word_vocabulary
 from docstream.llm.token_counts import TextEncoder
 
@@ -56,3 +58,14 @@ def test_words_without_blanks_are_not_remembered():
     room = encoder.room
     assert encoder.encode(line) == encoder._library(line)
     assert encoder.room == room and line not in encoder.ids
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    docs = spark.range(4000, numPartitions=1).selectExpr("repeat('some words ', 400) AS text", "'en' AS lang")
+    identify_languages(docs, docs.limit(1))
+    sent = [row["size"] for row in docs.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(sent) > 17_000_000 and max(sent) < 6_000_000
