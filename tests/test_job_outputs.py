@@ -55,6 +55,22 @@ def test_arrays_that_a_plain_join_repeats_are_stored_in_parts(spark):
     assert parts == {(1, 0): (2, [None, 0, 1]), (1, 1): (2, [1, 2, 3]), (1, 2): (2, [9]), (2, 0): (1, [5]), (3, 0): (1, [6])}
 
 
+def test_repeats_of_a_plain_join_are_written_out(spark):
+    """Parts of three elements, also where one element alone is repeated more often than that."""
+    layout = J.Layout(new_work_dir(spark, "repeats"))
+    job = J.OrderJob(layout, how="inner", part_size=3, write_repeats=True, partition_by=())
+    batches = [
+        [{"customer_id": 1, "order_id": 8}, {"customer_id": 1, "order_id": 2}, {"customer_id": 2, "order_id": 5}],
+        [{"customer_id": 1, "order_id": i} for i in (4, 4, 1, 6)],
+    ]
+    for batch_id in (0, 1, 1):  # the last one is a replay
+        job.handle(_batch(spark, 100 * batch_id, batches[batch_id]), batch_id)
+    assert {r["_id"]: r["n_orders"] for r in J.read_collection(spark, layout).collect()} == {1: 24, 2: 1}
+    parts = sorted((r["_id"], r["bucket"], r["repeats"], [line["order_id"] for line in r["orders"]]) for r in J.read_order_parts(spark, layout).collect())
+    whole = [order for order in (1, 2, 4, 4, 6, 8) for _ in range(4)]
+    assert parts == [(1, i, 1, whole[3 * i : 3 * i + 3]) for i in range(8)] + [(2, 0, 1, [5])]
+
+
 def test_new_fields_reach_archive_and_document(spark):
     layout = J.Layout(new_work_dir(spark, "open"))
     sent = []
