@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docstream.llm.token_counts import forget_words
 from docstream.llm.words import document_blocks, flat_bytes
 from docstream.session import limit_text_batches
 
@@ -208,6 +209,7 @@ def identify_languages(
     network = train_network(texts, langs) if texts else None
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             letters = np.array(batch.column("letters").to_pylist(), dtype=bool)
             best, score, agreement = np.zeros(len(letters), dtype=np.int64), np.zeros(len(letters)), np.zeros(len(letters))

@@ -163,6 +163,14 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def forget_words() -> None:
+    """Free what this Python worker's encoders remember, for work that needs the memory and no tokens.
+
+    Spark reuses its workers, so they would otherwise keep all words of earlier queries.
+    """
+    text_encoder.cache_clear()
+
+
 def encoded_texts(column: pa.Array, encoder: TextEncoder, together: int = 256) -> Iterator[bytes]:
     """Ids of each text of an Arrow column (null: empty), read a few texts at a time."""
     for at in range(0, len(column), together):

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from docstream.llm.language import identify_languages
 from docstream.llm.queries import SEQUENCE_TOKENS, word_vocabulary
-from docstream.llm.token_counts import TextEncoder
+from docstream.llm.token_counts import TextEncoder, text_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LONG = " ".join(f"word{i} follows number {i * i} here." for i in range(900))
@@ -69,3 +69,13 @@ def test_texts_reach_python_in_small_batches(spark):
     identify_languages(docs, docs.limit(1))
     sent = [row["size"] for row in docs.mapInArrow(sizes, "size bigint").collect()]
     assert sum(sent) > 17_000_000 and max(sent) < 6_000_000
+
+
+def test_language_identification_frees_the_words_of_earlier_steps(spark, monkeypatch):
+    """The function that Spark would run in a worker runs here, after this process has counted tokens."""
+    docs = spark.createDataFrame([(1, "ein Text", None)], "doc_id bigint, text string, lang string")
+    functions = []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: functions.append(function))
+    identify_languages(docs, docs)
+    text_encoder(word_vocabulary()).words("ein Text")
+    assert list(functions[0](iter([]))) == [] and text_encoder.cache_info().currsize == 0
